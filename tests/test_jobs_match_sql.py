@@ -18,7 +18,6 @@ CASES = [
     (jobs.stg_adjustments, sql.STG_ADJUSTMENTS),
     (jobs.stg_export_rc, sql.STG_EXPORT_RC),
     (jobs.dim_account, sql.DIM_ACCOUNT),
-    (jobs.cents_to_money, sql.CENTS_TO_MONEY),
     (jobs.zero_out_dedupe, sql.ZERO_OUT_DEDUPE),
     (jobs.payments_zeroed, sql.PAYMENTS_ZEROED),
     (jobs.charges_zeroed, sql.CHARGES_ZEROED),

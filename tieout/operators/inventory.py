@@ -58,9 +58,6 @@ def id_high_water(feeds: Feeds) -> DataFrame:
     return marks.join(F.broadcast(nxt), "__one").drop("__one")
 
 
-def cents_round_trip(payments: DataFrame) -> DataFrame:
-    """Payments as integer cents (the stand-in input) converted back to currency."""
-    cents = (F.col("payment_amount") * 100).cast("decimal(20,0)").cast("bigint")
-    return payments.select("payment_id", cents.alias("payment_cents")).select(
-        "payment_id", "payment_cents", cents_to_money("payment_cents").alias("payment_amount")
-    )
+def money_from_cents(df: DataFrame, cents_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: integer cents as two-decimal currency, exactly."""
+    return df.withColumn(out_col, cents_to_money(cents_col))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -99,36 +99,69 @@ class Rule:
     name: str
     kind: str
     violations: Callable[[dict[str, DataFrame]], DataFrame]
-    """Maps the model tables to a one-column DataFrame ``violation`` (string)."""
+    """Maps the model tables to violations: ``violation`` (string) and
+    ``cycles`` (array of the batch ids it concerns; NULL for rules on the
+    account dimension, which concern every cycle)."""
+
+
+def _cycles_of(df: DataFrame) -> Column:
+    return F.array(F.col("batch_id")) if "batch_id" in df.columns else F.lit(None).cast("array<string>")
 
 
 def _unique_rule(model: str, column: str) -> Rule:
     def run(m):
-        return check_unique(m[model], column).select(F.col("value").cast("string").alias("violation"))
+        df = m[model]
+        grouped = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
+        if "batch_id" in df.columns:
+            # The set of cycles of one id is bounded by the number of cycles.
+            agg = grouped.agg(F.count(F.lit(1)).alias("n"), F.collect_set("batch_id").alias("cycles"))
+        else:
+            agg = grouped.agg(F.count(F.lit(1)).alias("n")).withColumn("cycles", F.lit(None).cast("array<string>"))
+        return agg.where(F.col("n") > 1).select(F.col("value").cast("string").alias("violation"), "cycles")
     return Rule(f"unique_{model}_{column}", "unique", run)
 
 
 def _not_null_rule(model: str, column: str) -> Rule:
     def run(m):
-        first = m[model].columns[0]
-        return check_not_null(m[model], column, first).select(F.col("row_id").cast("string").alias("violation"))
+        df = m[model]
+        first = df.columns[0]
+        return df.where(F.col(column).isNull()).select(
+            F.col(first).cast("string").alias("violation"), _cycles_of(df).alias("cycles"))
     return Rule(f"not_null_{model}_{column}", "not_null", run)
 
 
 def _relationship_rule(model: str, row_id: str) -> Rule:
     def run(m):
-        return check_relationship(m[model], "account_id", m["dim_account"], "account_id", row_id).select(
-            F.col("key").alias("violation"))
+        child = m[model].select(row_id, "account_id", "batch_id")
+        bad = check_relationship(child.withColumnRenamed("batch_id", "__b"), "account_id", m["dim_account"],
+                                 "account_id", "__b")
+        return bad.select(F.col("key").alias("violation"), F.array(F.col("row_id")).alias("cycles"))
     return Rule(f"relationships_{model}_account_id", "relationships", run)
 
 
 def _key_rule(model: str) -> Rule:
     def run(m):
         return check_key_unique(m[model], ("account_id", "batch_id")).select(
-            key_text("account_id", "batch_id").alias("violation"))
+            key_text("account_id", "batch_id").alias("violation"), F.array(F.col("batch_id")).alias("cycles"))
     return Rule(f"unique_key_{model}", "key", run)
 
 
+def _accepted_status(m):
+    v = m["fct_reconciliation"]
+    bad = v.where(F.col("status").isNotNull() & ~F.col("status").isin(*STATUSES))
+    return bad.groupBy(F.col("status").alias("violation")).agg(F.collect_set("batch_id").alias("cycles"))
+
+
+def _only_duplicates(m):
+    return check_only_duplicates_zeroed(m["zeroed"]).select(
+        F.col("record_id").alias("violation"), F.array(F.col("batch_id")).alias("cycles"))
+
+
+def _reconciles(m):
+    return check_reconciles_or_flags(m["rollup"], m["fct_reconciliation"]).select(
+        key_text("account_id", "batch_id").alias("violation"), F.array(F.col("batch_id")).alias("cycles"))
+
+
 STAGED_MODELS = tuple(f"stg_{t}" for t in FEEDS)
 MART_IDS = (
     ("dim_account", "account_id"), ("fct_payments", "payment_id"),
@@ -154,28 +187,19 @@ def rules() -> list[Rule]:
     out.append(_not_null_rule("fct_reconciliation", "status"))
     for model, col in MART_IDS[1:5]:
         out.append(_relationship_rule(model, col))
-    out.append(Rule(
-        "accepted_values_fct_reconciliation_status", "accepted_values",
-        lambda m: check_accepted_values(m["fct_reconciliation"], "status", STATUSES).select(
-            F.col("value").alias("violation")),
-    ))
-    out.append(Rule(
-        "assert_only_duplicates_zeroed", "invariant",
-        lambda m: check_only_duplicates_zeroed(m["zeroed"]).select(F.col("record_id").alias("violation")),
-    ))
-    out.append(Rule(
-        "assert_zero_out_reconciles_or_flags", "invariant",
-        lambda m: check_reconciles_or_flags(m["rollup"], m["fct_reconciliation"]).select(
-            key_text("account_id", "batch_id").alias("violation")),
-    ))
+    out.append(Rule("accepted_values_fct_reconciliation_status", "accepted_values", _accepted_status))
+    out.append(Rule("assert_only_duplicates_zeroed", "invariant", _only_duplicates))
+    out.append(Rule("assert_zero_out_reconciles_or_flags", "invariant", _reconciles))
     for t in SUMMARIES:
         out.append(_key_rule(f"stg_{t}"))
     return out
 
 
-def stack_violations(models: dict[str, DataFrame], selected: list[Rule] | None = None) -> DataFrame:
-    """Violations of every rule in one table: (rule_name, violation)."""
-    parts = [r.violations(models).select(F.lit(r.name).alias("rule_name"), "violation")
+def stack_violations(models: dict[str, DataFrame], selected: list[Rule] | None = None,
+                     with_cycles: bool = False) -> DataFrame:
+    """Violations of every rule in one table: (rule_name, violation[, cycles])."""
+    keep = ["violation", "cycles"] if with_cycles else ["violation"]
+    parts = [r.violations(models).select(F.lit(r.name).alias("rule_name"), *keep)
              for r in (selected or rules())]
     out = parts[0]
     for p in parts[1:]:
@@ -183,6 +207,24 @@ def stack_violations(models: dict[str, DataFrame], selected: list[Rule] | None =
     return out
 
 
+def failures_by_cycle(spark: SparkSession, violations: DataFrame, cycles: list[str],
+                      selected: list[Rule] | None = None) -> DataFrame:
+    """Per (cycle, rule) in ``cycles``: kind, status and failures, from
+    violations carrying their cycles (NULL cycles count for every cycle)."""
+    wanted = F.array(*[F.lit(c) for c in cycles])
+    hits = violations.select(
+        "rule_name", F.explode(F.coalesce(F.col("cycles"), wanted)).alias("batch_id")
+    ).where(F.col("batch_id").isin(*cycles))
+    counts = hits.groupBy("batch_id", "rule_name").agg(F.count(F.lit(1)).alias("failures"))
+    grid = spark.createDataFrame(
+        [(c, r.name, r.kind) for c in cycles for r in (selected or rules())],
+        "batch_id string, rule_name string, kind string",
+    )
+    report = grid.join(counts, ["batch_id", "rule_name"], "left").select(
+        "batch_id", "rule_name", "kind", F.coalesce(F.col("failures"), F.lit(0)).cast(LongType()).alias("failures"))
+    return report.withColumn("status", F.when(F.col("failures") > 0, F.lit("fail")).otherwise(F.lit("pass")))
+
+
 _REPORT_SCHEMA = StructType([StructField("rule_name", StringType()), StructField("kind", StringType())])
 
 

@@ -376,11 +376,6 @@ def id_high_water(spark: SparkSession, raw_dir: str) -> DataFrame:
     return inventory.id_high_water(load_feeds(spark, raw_dir))
 
 
-def cents_to_money(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Payment amounts round-tripped through integer cents."""
-    return inventory.cents_round_trip(read_feed(spark, raw_dir, "payments"))
-
-
 # ---- quality ----------------------------------------------------------------
 
 def _models(spark: SparkSession, raw_dir: str):

@@ -68,6 +68,13 @@ class Reconciled:
     def export(self) -> DataFrame:
         return reconcile.recon_export(self.verdict, self.dim)
 
+    def checkpointed(self) -> "Reconciled":
+        """Materialise the zero-out and the verdict once (reliable checkpoint,
+        which also cuts their lineage); everything else reads them."""
+        self.__dict__["zeroed"] = self.zeroed.checkpoint(eager=True)
+        self.__dict__["verdict"] = self.verdict.checkpoint(eager=True)
+        return self
+
     def fact(self, spec: CheckSpec) -> DataFrame:
         return reconcile.fact_table(self.zeroed, spec)
 

@@ -52,3 +52,19 @@ class Feeds:
 def load_feeds(spark: SparkSession, raw_dir: str) -> Feeds:
     """All eight feeds of ``raw_dir`` (``<table>.parquet`` each)."""
     return Feeds(**{t: read_feed(spark, raw_dir, t) for t in FEEDS})
+
+
+def validate_feeds(spark: SparkSession, raw_dir: str, tables: Iterable[str] = FEEDS) -> None:
+    """Fail unless every feed exists and stores each declared column with its type.
+
+    Only Parquet footers are read.  This catches a drifted type even when a
+    later query would prune the column away.
+    """
+    for t in tables:
+        stored = {f.name: f.dataType for f in spark.read.parquet(feed_path(raw_dir, t)).schema.fields}
+        for f in RAW_SCHEMAS[t].fields:
+            if f.name not in stored:
+                raise ValueError(f"feed {t}: column {f.name} is missing")
+            if stored[f.name] != f.dataType:
+                raise ValueError(f"feed {t}: column {f.name} is {stored[f.name].simpleString()}, "
+                                 f"expected {f.dataType.simpleString()}")
