@@ -13,9 +13,13 @@ a distributed prefix scan:
    slices of its group (a window over at most ``buckets`` rows per group);
 4. join those offsets back on (group, bucket) and add them.
 
-The bucket id is the range partition id, so the range exchange must be
-computed once and shared by steps 2 and 3; Spark reuses the identical
-exchange within one plan (``ReusedExchange``), which a plan test asserts.
+The bucket id is the range partition id.  Range bounds come from a sample
+of the input, and the input's row order after a shuffle is not fixed, so
+two separately planned range exchanges may cut at different places.  The
+bucketed rows are therefore materialised once with a reliable checkpoint
+(in the shared checkpoint folder, which also cuts the lineage) and both
+steps 2 and 3 read that copy.  Only the rows of large groups take this
+route, so the checkpoint holds a bounded share of the data.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.sources.workdir import ensure_checkpoint_dir
+
 _BUCKET = "__scan_bucket"
 
 
@@ -50,7 +56,12 @@ def running_sums(
     cols = df.columns
     sort_order = [F.col(o).asc_nulls_first() if isinstance(o, str) else o for o in order]
     range_keys = [F.col(k).asc_nulls_first() for k in keys] + sort_order
-    parted = df.repartitionByRange(n, *range_keys).withColumn(_BUCKET, F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    parted = (
+        df.repartitionByRange(n, *range_keys)
+        .withColumn(_BUCKET, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
 
     in_slice = (
         Window.partitionBy(*keys, _BUCKET)
