@@ -146,20 +146,18 @@ def _zero_out_windowed(detail: DataFrame, targets: DataFrame) -> DataFrame:
     """Ordinary groups: one shuffle on the group, then windows inside it."""
     d = detail.join(targets, list(GROUP), "left")
     same_amount = Window.partitionBy(*GROUP, "original_amount").orderBy("record_id")
-    whole_group = Window.partitionBy(*GROUP)
-    d = d.withColumn("occurrence_num", F.row_number().over(same_amount)).withColumn(
-        "raw_detail_sum", F.sum("original_amount").over(whole_group).cast(MONEY_SUM)
-    )
-    walk = (
-        Window.partitionBy(*GROUP)
-        .orderBy("occurrence_num", "record_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    d = d.withColumn("occurrence_num", F.row_number().over(same_amount))
+    # The group total shares the walk's partitioning and order (with a full
+    # frame), so both are computed by one Window operator after one sort.
+    in_order = Window.partitionBy(*GROUP).orderBy("occurrence_num", "record_id")
+    walk = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     occ, amount = F.col("occurrence_num"), F.col("original_amount")
-    d = d.withColumn(
-        "pos_dup_running", F.sum(_positive_duplicate(occ, amount)).over(walk).cast(MONEY_SUM)
-    ).withColumn(
-        "neg_dup_running", F.sum(_negative_duplicate(occ, amount)).over(walk).cast(MONEY_SUM)
+    d = d.select(
+        "*",
+        F.sum(amount).over(whole_group).cast(MONEY_SUM).alias("raw_detail_sum"),
+        F.sum(_positive_duplicate(occ, amount)).over(walk).cast(MONEY_SUM).alias("pos_dup_running"),
+        F.sum(_negative_duplicate(occ, amount)).over(walk).cast(MONEY_SUM).alias("neg_dup_running"),
     )
     return _flag(_with_excess(d))
 
