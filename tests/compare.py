@@ -52,8 +52,7 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False, columns: bool =
     if columns:
         assert spark_df.columns == want_cols, (spark_df.columns, want_cols)
     if not ordered:
-        key = lambda r: repr(r)
-        got, want = sorted(got, key=key), sorted(want, key=key)
+        got, want = sorted(got, key=repr), sorted(want, key=repr)
     assert len(got) == len(want), (len(got), len(want))
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i}: spark {g} != sql {w}"

@@ -143,8 +143,13 @@ def _with_excess(df: DataFrame) -> DataFrame:
 
 
 def _zero_out_windowed(detail: DataFrame, targets: DataFrame) -> DataFrame:
-    """Ordinary groups: one shuffle on the group, then windows inside it."""
-    d = detail.join(targets, list(GROUP), "left")
+    """Ordinary groups: one shuffle on the group, then windows inside it.
+
+    The explicit repartition on the group is the one exchange of the ledger
+    rows: the target join (broadcast when AQE finds the targets small,
+    sort-merge otherwise) and both windows reuse it.
+    """
+    d = detail.repartition(*GROUP).join(targets, list(GROUP), "left")
     same_amount = Window.partitionBy(*GROUP, "original_amount").orderBy("record_id")
     d = d.withColumn("occurrence_num", F.row_number().over(same_amount))
     # The group total shares the walk's partitioning and order (with a full

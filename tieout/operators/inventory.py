@@ -51,11 +51,9 @@ def id_high_water(feeds: Feeds) -> DataFrame:
             F.max_by(id_prefix("id"), num).alias("id_prefix"),
             F.max(num).alias("max_id_number"),
         ).select(F.lit(name).alias("table_name"), "id_prefix", "max_id_number"))
-    # The next cycle id is a single row; attach it through a constant key
-    # (a broadcast equi-join of one row).
-    nxt = next_batch_id(feeds.remits).withColumn("__one", F.lit(1))
-    marks = _union(parts).withColumn("__one", F.lit(1))
-    return marks.join(F.broadcast(nxt), "__one").drop("__one")
+    # The next cycle id is one value: a scalar subquery, not a join.
+    nxt = next_batch_id(feeds.remits).scalar()
+    return _union(parts).withColumn("next_batch_id", nxt)
 
 
 def money_from_cents(df: DataFrame, cents_col: str, out_col: str) -> DataFrame:
