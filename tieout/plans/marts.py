@@ -7,6 +7,7 @@ except the zero-out's sizing pass; callers decide what to persist or write.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -68,11 +69,19 @@ class Reconciled:
     def export(self) -> DataFrame:
         return reconcile.recon_export(self.verdict, self.dim)
 
-    def checkpointed(self) -> "Reconciled":
-        """Materialise the zero-out and the verdict once (reliable checkpoint,
-        which also cuts their lineage); everything else reads them."""
-        self.__dict__["zeroed"] = self.zeroed.checkpoint(eager=True)
-        self.__dict__["verdict"] = self.verdict.checkpoint(eager=True)
+    def materialized(self, work_dir: str) -> "Reconciled":
+        """Write the zero-out and the verdict once as Parquet under ``work_dir``
+        (a shared folder) and read them back.
+
+        Both feed many rules and writes; reading them back from Parquet cuts
+        their lineage and lets every later reader scan only its columns,
+        which an RDD checkpoint (whole rows) would not.
+        """
+        spark = self.zeroed.sparkSession
+        for name in ("zeroed", "verdict"):
+            path = os.path.join(work_dir, name)
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            self.__dict__[name] = spark.read.parquet(path)
         return self
 
     def fact(self, spec: CheckSpec) -> DataFrame:
