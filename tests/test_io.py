@@ -105,3 +105,15 @@ def test_append_cycle_is_idempotent(spark, sf_small, scratch_dir):
     assert all(r["rows_added"] == 0 for r in second.values())
     stamped = io_jobs.read_history(spark, scratch_dir, "payments").where("batch_id = 'B0012'")
     assert stamped.select("generated_at").distinct().collect()[0][0] == "2026-12-12T02:00:00+00:00"
+
+
+def test_mart_sql_binds_parameters(spark, sf_small, scratch_dir):
+    io_jobs.materialize_marts(spark, sf_small, scratch_dir).collect()
+    got = io_jobs.mart_sql(
+        spark, scratch_dir,
+        "SELECT status, count(*) AS n FROM recon_export WHERE batch_id = :b GROUP BY status", {"b": "B0012"},
+    ).collect()
+    assert sum(r["n"] for r in got) == spark.read.parquet(os.path.join(scratch_dir, "recon_export")) \
+        .where("batch_id = 'B0012'").count()
+    with pytest.raises(ValueError):
+        io_jobs.mart_sql(spark, scratch_dir, "DROP VIEW recon_export")

@@ -124,3 +124,11 @@ def test_structural_cases(spark):
     assert "unique_key_stg_remits" in failing
     assert {"relationships_fct_payments_account_id", "relationships_fct_utility_charges_account_id",
             "relationships_fct_adjustments_account_id", "relationships_fct_reconciliation_account_id"} <= failing
+
+
+def test_verdict_for_a_table_of_keys(spark, scenarios):
+    keys = spark.createDataFrame([("ACCT-V02", "B0001"), ("ACCT-V05", "B0001"), ("ACCT-NONE", "B0001")],
+                                 "account_id string, batch_id string")
+    got = sorted(r["account_id"] for r in reports.verdicts_for_keys(scenarios.verdict, keys).collect())
+    one = reports.account_verdict(scenarios.verdict, "ACCT-V02", "B0001").collect()
+    assert got == ["ACCT-V02", "ACCT-V05"] and len(one) == 1

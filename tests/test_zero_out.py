@@ -143,3 +143,27 @@ def test_every_row_kept_and_sums_consistent(spark, sf_odd):
     ).first()
     assert agg["raw"] - agg["zeroed"] == agg["adjusted"]
     assert agg["bad"] == 0
+
+
+def test_gap_never_grows_or_changes_sign(spark):
+    rnd = random.Random(11)
+    groups = {}
+    for g in range(80):
+        amounts = [rnd.choice([10, 20, 35, -5, -15]) for _ in range(rnd.randint(2, 8))]
+        groups[f"P{g:03d}"] = (amounts, rnd.choice([0, 15, 40, -10, 100]))
+    detail, targets = ledger_frame(spark, groups)
+    out = zero_out(detail, targets, hot_group_rows=None).groupBy("account_id").agg(
+        F.sum("original_amount").alias("raw"), F.sum("adjusted_amount").alias("adj"),
+        F.first("target_amount").alias("t")).collect()
+    for r in out:
+        before, after = r["raw"] - r["t"], r["adj"] - r["t"]
+        assert abs(after) <= abs(before)
+        assert after == 0 or (after > 0) == (before > 0)
+
+
+def test_input_order_and_partitioning_do_not_matter(spark):
+    groups = {name: (amounts, target) for name, (amounts, target, _, _) in CASES.items()}
+    detail, targets = ledger_frame(spark, groups)
+    base = zero_out(detail, targets, hot_group_rows=None)
+    shuffled = zero_out(detail.repartition(7).orderBy(F.rand(3)), targets.repartition(3), hot_group_rows=None)
+    assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0

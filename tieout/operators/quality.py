@@ -98,10 +98,10 @@ def check_reconciles_or_flags(rollup: DataFrame, verdict: DataFrame) -> DataFram
 class Rule:
     name: str
     kind: str
-    violations: Callable[[dict[str, DataFrame]], DataFrame]
-    """Maps the model tables to violations: ``violation`` (string) and
-    ``cycles`` (array of the batch ids it concerns; NULL for rules on the
-    account dimension, which concern every cycle)."""
+    violations: Callable[[dict[str, DataFrame], bool], DataFrame]
+    """Maps the model tables to violations: ``violation`` (string) and, when
+    asked, ``cycles`` (array of the batch ids it concerns; NULL for rules on
+    the account dimension, which concern every cycle)."""
 
 
 def _cycles_of(df: DataFrame) -> Column:
@@ -109,10 +109,10 @@ def _cycles_of(df: DataFrame) -> Column:
 
 
 def _unique_rule(model: str, column: str) -> Rule:
-    def run(m):
+    def run(m, with_cycles):
         df = m[model]
         grouped = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
-        if "batch_id" in df.columns:
+        if with_cycles and "batch_id" in df.columns:
             # The set of cycles of one id is bounded by the number of cycles.
             agg = grouped.agg(F.count(F.lit(1)).alias("n"), F.collect_set("batch_id").alias("cycles"))
         else:
@@ -122,7 +122,7 @@ def _unique_rule(model: str, column: str) -> Rule:
 
 
 def _not_null_rule(model: str, column: str) -> Rule:
-    def run(m):
+    def run(m, with_cycles):
         df = m[model]
         first = df.columns[0]
         return df.where(F.col(column).isNull()).select(
@@ -131,7 +131,7 @@ def _not_null_rule(model: str, column: str) -> Rule:
 
 
 def _relationship_rule(model: str, row_id: str) -> Rule:
-    def run(m):
+    def run(m, with_cycles):
         child = m[model].select(row_id, "account_id", "batch_id")
         bad = check_relationship(child.withColumnRenamed("batch_id", "__b"), "account_id", m["dim_account"],
                                  "account_id", "__b")
@@ -140,24 +140,24 @@ def _relationship_rule(model: str, row_id: str) -> Rule:
 
 
 def _key_rule(model: str) -> Rule:
-    def run(m):
+    def run(m, with_cycles):
         return check_key_unique(m[model], ("account_id", "batch_id")).select(
             key_text("account_id", "batch_id").alias("violation"), F.array(F.col("batch_id")).alias("cycles"))
     return Rule(f"unique_key_{model}", "key", run)
 
 
-def _accepted_status(m):
+def _accepted_status(m, with_cycles):
     v = m["fct_reconciliation"]
     bad = v.where(F.col("status").isNotNull() & ~F.col("status").isin(*STATUSES))
     return bad.groupBy(F.col("status").alias("violation")).agg(F.collect_set("batch_id").alias("cycles"))
 
 
-def _only_duplicates(m):
+def _only_duplicates(m, with_cycles):
     return check_only_duplicates_zeroed(m["zeroed"]).select(
         F.col("record_id").alias("violation"), F.array(F.col("batch_id")).alias("cycles"))
 
 
-def _reconciles(m):
+def _reconciles(m, with_cycles):
     return check_reconciles_or_flags(m["rollup"], m["fct_reconciliation"]).select(
         key_text("account_id", "batch_id").alias("violation"), F.array(F.col("batch_id")).alias("cycles"))
 
@@ -199,7 +199,7 @@ def stack_violations(models: dict[str, DataFrame], selected: list[Rule] | None =
                      with_cycles: bool = False) -> DataFrame:
     """Violations of every rule in one table: (rule_name, violation[, cycles])."""
     keep = ["violation", "cycles"] if with_cycles else ["violation"]
-    parts = [r.violations(models).select(F.lit(r.name).alias("rule_name"), *keep)
+    parts = [r.violations(models, with_cycles).select(F.lit(r.name).alias("rule_name"), *keep)
              for r in (selected or rules())]
     out = parts[0]
     for p in parts[1:]:

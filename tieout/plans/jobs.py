@@ -447,3 +447,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quality_report_by_cycle(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rule outcomes per cycle: a violation counts for every cycle it concerns
+    (rules on the account dimension count for all cycles)."""
+    r = _reconciled(spark, raw_dir)
+    cycles = sorted(row["batch_id"] for row in r.staged.remits.select("batch_id").distinct().collect())
+    violations = quality.stack_violations(quality_models(r), with_cycles=True)
+    return quality.failures_by_cycle(spark, violations, cycles).select(
+        "batch_id", "rule_name", "kind", "status", "failures")
