@@ -37,8 +37,10 @@ from tieout.operators.staging import Staged
 #: Group of the zero-out: one check of one account in one cycle.
 GROUP: tuple[str, str, str] = ("check_name", "account_id", "batch_id")
 
-#: Groups with more rows than this take the distributed scan route.
+#: Groups with more rows than this take the distributed scan route.  A
+#: session can override it with ``spark.conf.set(HOT_GROUP_ROWS_CONF, n)``.
 HOT_GROUP_ROWS = 2_000_000
+HOT_GROUP_ROWS_CONF = "tieout.zeroOut.hotGroupRows"
 
 #: At most this many groups are routed as hot; the list is broadcast, so it
 #: needs a bound.  Since all groups together hold N rows, at most
@@ -210,11 +212,14 @@ def _hot_groups(detail: DataFrame, hot_group_rows: int, max_hot_groups: int) ->
 _GROUP_SCHEMA = StructType([StructField(k, StringType()) for k in GROUP])
 
 
+_FROM_SESSION = -1
+
+
 def zero_out(
     detail: DataFrame,
     targets: DataFrame,
     *,
-    hot_group_rows: int | None = HOT_GROUP_ROWS,
+    hot_group_rows: int | None = _FROM_SESSION,
     max_hot_groups: int = MAX_HOT_GROUPS,
     buckets: int | None = None,
 ) -> DataFrame:
@@ -228,8 +233,12 @@ def zero_out(
     ``is_duplicate``, ``is_zeroed``, ``adjusted_amount``, ``target_amount``,
     ``raw_detail_sum`` and ``excess_amount``.
 
-    ``hot_group_rows=None`` disables size routing (one plan, no sizing job).
+    ``hot_group_rows=None`` disables size routing (one plan, no sizing job);
+    by default the threshold is read from the session setting
+    ``tieout.zeroOut.hotGroupRows`` (default 2,000,000 rows).
     """
+    if hot_group_rows == _FROM_SESSION:
+        hot_group_rows = int(detail.sparkSession.conf.get(HOT_GROUP_ROWS_CONF, str(HOT_GROUP_ROWS)))
     carried = [c for c in detail.columns]
     out_cols = [
         *carried, "target_amount", "occurrence_num", "raw_detail_sum", "excess_amount",
