@@ -117,3 +117,17 @@ def test_mart_sql_binds_parameters(spark, sf_small, scratch_dir):
         .where("batch_id = 'B0012'").count()
     with pytest.raises(ValueError):
         io_jobs.mart_sql(spark, scratch_dir, "DROP VIEW recon_export")
+
+
+def test_malformed_csv_row_fails(spark, scratch_dir):
+    from tieout.schemas import RAW_SCHEMAS
+    from tieout.sources import sinks
+    path = os.path.join(scratch_dir, "remits.csv")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.csv"), "w", encoding="utf-8") as fh:
+        # Made-up rows for the test; the second amount is not a number.
+        fh.write("remit_id,account_id,batch_id,remit_date,remit_amount,generated_at\n")
+        fh.write("RMT-1,ACCT-1,B0001,2026-01-15,10.00,2026-01-16T02:00:00+00:00\n")
+        fh.write("RMT-2,ACCT-2,B0001,2026-01-15,ten,2026-01-16T02:00:00+00:00\n")
+    with pytest.raises(Exception):
+        sinks.read_csv(spark, path, RAW_SCHEMAS["remits"]).collect()

@@ -28,6 +28,10 @@ from tieout.config import (
 )
 from tieout.operators.scan import running_sums
 
+#: Columns that order export rows of one account within a cycle.
+EXPORT_TIE_BREAK = ("recon_id", "remit_amount", "cust_charge_amount", "adjustments_amount",
+                    "reported_rc_difference")
+
 
 def outcome_class_column() -> Column:
     """Four disjoint classes; NULL when none applies (e.g. a RED row with NULL flags)."""
@@ -153,11 +157,11 @@ def top_open_differences(open_diffs: DataFrame, k: int = 12) -> DataFrame:
 def export_order(export: DataFrame) -> DataFrame:
     """Export rows with their position in the cycle: RED first, then by account."""
     cols = export.columns
-    ranked = running_sums(
-        export, ["batch_id"], [F.col("status").desc_nulls_last(), F.col("account_id").asc_nulls_first(),
-                               F.col("recon_id").asc_nulls_first()],
-        {"position": (F.lit(1), "bigint")},
-    )
+    # Ties (a key with two summary rows) are broken by the summary amounts so
+    # positions do not depend on task scheduling.
+    order = [F.col("status").desc_nulls_last(), F.col("account_id").asc_nulls_first()] + [
+        F.col(c).asc_nulls_first() for c in EXPORT_TIE_BREAK]
+    ranked = running_sums(export, ["batch_id"], order, {"position": (F.lit(1), "bigint")})
     return ranked.select(*cols, "position").orderBy("batch_id", "position")
 
 
@@ -218,7 +222,10 @@ def account_detail(facts: dict[str, tuple[DataFrame, str, str, str]], account_id
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return running_sums(rows, ["source"], ["record_id"], {"position": (F.lit(1), "bigint")})
+    # Copies of one record come in occurrence order: the first occurrence
+    # (not a duplicate), then zeroed duplicates, then duplicates left open.
+    order = ["record_id", F.col("is_duplicate").asc_nulls_first(), F.col("is_zeroed").desc_nulls_last()]
+    return running_sums(rows, ["source"], order, {"position": (F.lit(1), "bigint")})
 
 
 def busiest_key(zeroed: DataFrame, batch_id: Column | str | None = None) -> DataFrame:

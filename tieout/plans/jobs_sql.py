@@ -421,7 +421,9 @@ SELECT batch_id, rank, account_id, computed_rc_difference, direction FROM (
          AS rank FROM open_diffs) WHERE rank <= 12""")
 EXPORT_ORDER = _q(f"""
 SELECT {_EXPORT_COLS},
-       row_number() OVER (PARTITION BY batch_id ORDER BY status DESC, account_id, recon_id) AS position
+       row_number() OVER (PARTITION BY batch_id ORDER BY status DESC, account_id, recon_id,
+                          remit_amount NULLS FIRST, cust_charge_amount NULLS FIRST,
+                          adjustments_amount NULLS FIRST, reported_rc_difference NULLS FIRST) AS position
   FROM recon_export ORDER BY batch_id, position""")
 CYCLE_EXPORT = _q("SELECT * FROM recon_export WHERE batch_id = (SELECT max(batch_id) FROM stg_remits)")
 CYCLE_ROSTER = _q("""
@@ -438,7 +440,7 @@ _BUSIEST = """
 ACCOUNT_VERDICT = _q(f"SELECT v.* FROM reconciliation v JOIN {_BUSIEST} k USING (account_id, batch_id)")
 ACCOUNT_DETAIL = _q(f"""
 SELECT source, record_id, record_date, category, original_amount, adjusted_amount, is_duplicate, is_zeroed,
-       row_number() OVER (PARTITION BY source ORDER BY record_id) AS position
+       row_number() OVER (PARTITION BY source ORDER BY record_id, is_duplicate, is_zeroed DESC) AS position
   FROM (SELECT z.check_name AS source, z.* EXCLUDE (check_name) FROM zeroed z
           JOIN {_BUSIEST} k USING (account_id, batch_id))""")
 FRESHNESS = _q("SELECT max(CAST(generated_at AS TIMESTAMPTZ)) AS latest_loaded_at FROM payments")
