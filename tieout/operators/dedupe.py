@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tieout.config import CHECKS, MONEY, MONEY_SUM, SLACK, CheckSpec
-from tieout.operators.joins import join_null_safe
+from tieout.operators.joins import join_null_safe, union_all
 from tieout.operators.scan import running_sums
 from tieout.operators.staging import Staged
 
@@ -75,9 +75,7 @@ def check_detail(staged: Staged, spec: CheckSpec) -> DataFrame:
 def stacked_detail(staged: Staged, checks: tuple[CheckSpec, ...] = CHECKS) -> DataFrame:
     """All ledgers stacked, tagged with their check."""
     parts = [check_detail(staged, c) for c in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -95,9 +93,7 @@ def check_targets(staged: Staged, spec: CheckSpec) -> DataFrame:
 def stack_checks(staged: Staged, checks: tuple[CheckSpec, ...] = CHECKS) -> DataFrame:
     """The summaries stacked into one long table of check targets."""
     parts = [check_targets(staged, c) for c in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 

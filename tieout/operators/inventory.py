@@ -8,19 +8,13 @@ from pyspark.sql import functions as F
 from tieout.config import BATCH_FORMAT
 from tieout.functions.columns import cents_to_money, id_number, id_prefix
 from tieout.schemas import FEEDS, id_column
+from tieout.operators.joins import union_all
 from tieout.sources.feeds import Feeds
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def table_row_counts(feeds: Feeds) -> DataFrame:
     """Exact row count of every feed (repeats and NULL rows included)."""
-    return _union([
+    return union_all([
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in feeds.items()
     ])
@@ -28,7 +22,7 @@ def table_row_counts(feeds: Feeds) -> DataFrame:
 
 def column_counts(feeds: Feeds) -> DataFrame:
     """Row and declared column counts of every feed."""
-    return _union([
+    return union_all([
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).cast("bigint").alias("column_count"))
         for name, df in feeds.items()
@@ -53,7 +47,7 @@ def id_high_water(feeds: Feeds) -> DataFrame:
         ).select(F.lit(name).alias("table_name"), "id_prefix", "max_id_number"))
     # The next cycle id is one value: a scalar subquery, not a join.
     nxt = next_batch_id(feeds.remits).scalar()
-    return _union(parts).withColumn("next_batch_id", nxt)
+    return union_all(parts).withColumn("next_batch_id", nxt)
 
 
 def money_from_cents(df: DataFrame, cents_col: str, out_col: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,3 +21,12 @@ def join_null_safe(
     cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
     out = left.join(renamed, cond, how)
     return out.drop(*[f"__r_{k}" for k in keys])
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """Stack DataFrames with the same columns, matched by name."""
+    parts = list(parts)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

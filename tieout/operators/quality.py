@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tieout.config import CHECKS, STATUSES, TOLERANCE
 from tieout.functions.columns import key_text
+from tieout.operators.joins import union_all
 from tieout.schemas import FEEDS, SUMMARIES, id_column
 
 
@@ -201,9 +202,7 @@ def stack_violations(models: dict[str, DataFrame], selected: list[Rule] | None =
     keep = ["violation", "cycles"] if with_cycles else ["violation"]
     parts = [r.violations(models, with_cycles).select(F.lit(r.name).alias("rule_name"), *keep)
              for r in (selected or rules())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 

@@ -29,7 +29,7 @@ from tieout.config import (
 )
 from tieout.functions.columns import fill, key_text, money_text, within_tolerance
 from tieout.operators.dedupe import GROUP, stack_checks
-from tieout.operators.joins import join_null_safe
+from tieout.operators.joins import join_null_safe, union_all
 from tieout.operators.staging import Staged
 
 #: Per-check measures carried into the wide verdict, in column order.
@@ -379,9 +379,7 @@ def summary_key_guard(staged: Staged) -> DataFrame:
             .where(F.col("rows") >= 2)
             .select(F.lit(table).alias("table_name"), *KEY, "rows")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -394,9 +392,7 @@ def unreconciled_keys(staged: Staged) -> DataFrame:
         parts.append(staged.table(t).where(F.col("account_id").isNotNull()).select(
             *KEY, F.lit(t).alias("feed"), F.lit(1 if t in ledgers else 0).alias("detail_row")
         ))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = union_all(parts)
     flags = {
         "missing_remit": "remits", "missing_cust_charge": "cust_charges",
         "missing_adjustments": "adjustments", "missing_export_rc": "export_rc",

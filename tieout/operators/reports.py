@@ -26,6 +26,7 @@ from tieout.config import (
     REVIEW,
     TOLERANCE,
 )
+from tieout.operators.joins import union_all
 from tieout.operators.scan import running_sums
 
 #: Columns that order export rows of one account within a cycle.
@@ -219,9 +220,7 @@ def account_detail(facts: dict[str, tuple[DataFrame, str, str, str]], account_id
                 "original_amount", "adjusted_amount", "is_duplicate", "is_zeroed",
             )
         )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = union_all(parts)
     # Copies of one record come in occurrence order: the first occurrence
     # (not a duplicate), then zeroed duplicates, then duplicates left open.
     order = ["record_id", F.col("is_duplicate").asc_nulls_first(), F.col("is_zeroed").desc_nulls_last()]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tieout.config import ADJUSTMENT, CHARGE, CHECKS, PAYMENT, STATUSES
 from tieout.operators import dedupe, inventory, quality, reconcile, reports
+from tieout.operators.joins import union_all
 from tieout.operators.staging import stage, stage_all
 from tieout.plans.marts import Reconciled, quality_models
 from tieout.schemas import FEEDS, id_column
@@ -389,7 +390,7 @@ def check_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
     for t in FEEDS:
         parts.append(quality.check_unique(staged.table(t), id_column(t)).select(
             F.lit(t).alias("table_name"), F.col("value").alias("id_value"), "occurrences"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -402,7 +403,7 @@ def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
             F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "row_id")
         for t, c in checks
     ]
-    return _union(parts)
+    return union_all(parts)
 
 
 def check_relationship(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -413,7 +414,7 @@ def check_relationship(spark: SparkSession, raw_dir: str) -> DataFrame:
                           ("fct_adjustments", "adjustment_id"), ("fct_reconciliation", "recon_id")):
         parts.append(quality.check_relationship(m[model], "account_id", m["dim_account"], "account_id", row_id)
                      .select(F.lit(model).alias("child"), "row_id", F.col("key").alias("account_id")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def check_accepted_values(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -442,12 +443,6 @@ def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.quality_report(spark, quality.stack_violations(_models(spark, raw_dir)))
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 def quality_report_by_cycle(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rule outcomes per cycle: a violation counts for every cycle it concerns
