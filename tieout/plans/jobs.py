@@ -17,6 +17,7 @@ from tieout.operators.staging import stage, stage_all
 from tieout.plans.marts import Reconciled, quality_models
 from tieout.schemas import FEEDS, id_column
 from tieout.sources.feeds import load_feeds, read_feed
+from tieout.sources.workdir import fresh_dir
 
 
 def _reconciled(spark: SparkSession, raw_dir: str) -> Reconciled:
@@ -242,7 +243,7 @@ def summary_key_guard(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---- reports ---------------------------------------------------------------
 
 def _latest_batch(staged) -> str | None:
-    row = staged.remits.agg(F.max("batch_id").alias("b")).first()
+    row = staged.remits.agg(F.max("batch_id").alias("b")).first()  # one row
     return row["b"] if row else None
 
 
@@ -250,7 +251,7 @@ def _default_key(r: Reconciled, account_id: str | None, batch_id: str | None) ->
     """Drill-down key: given values, else the busiest account of the latest cycle."""
     batch = batch_id or _latest_batch(r.staged)
     if account_id is None:
-        row = reports.busiest_key(r.zeroed, F.lit(batch)).first()
+        row = reports.busiest_key(r.zeroed, F.lit(batch)).first()  # one row
         account_id = row["account_id"] if row else ""
     return account_id, batch
 
@@ -379,8 +380,12 @@ def id_high_water(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- quality ----------------------------------------------------------------
 
-def _models(spark: SparkSession, raw_dir: str):
-    return quality_models(_reconciled(spark, raw_dir))
+def _models(spark: SparkSession, raw_dir: str, materialize: bool = True):
+    """Tables the rules read.  All 47 rules read the zero-out and the verdict
+    many times, so for them those are written once as Parquet work tables in
+    the shared folder and read back column by column."""
+    r = _reconciled(spark, raw_dir)
+    return quality_models(r.materialized(fresh_dir(spark, "quality-work")) if materialize else r)
 
 
 def check_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -408,7 +413,7 @@ def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fact and verdict rows whose account is missing from the dimension."""
-    m = _models(spark, raw_dir)
+    m = _models(spark, raw_dir, materialize=False)
     parts = []
     for model, row_id in (("fct_payments", "payment_id"), ("fct_utility_charges", "charge_id"),
                           ("fct_adjustments", "adjustment_id"), ("fct_reconciliation", "recon_id")):
@@ -447,7 +452,8 @@ def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 def quality_report_by_cycle(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rule outcomes per cycle: a violation counts for every cycle it concerns
     (rules on the account dimension count for all cycles)."""
-    r = _reconciled(spark, raw_dir)
+    r = _reconciled(spark, raw_dir).materialized(fresh_dir(spark, "quality-work"))
+    # One value per cycle.
     cycles = sorted(row["batch_id"] for row in r.staged.remits.select("batch_id").distinct().collect())
     violations = quality.stack_violations(quality_models(r), with_cycles=True)
     return quality.failures_by_cycle(spark, violations, cycles).select(
