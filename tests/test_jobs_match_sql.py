@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck
-from tieout.plans import jobs
+from tieout.plans import io_jobs, jobs
 from tieout.plans import jobs_sql as sql
 
 CASES = [
@@ -73,6 +73,10 @@ CASES = [
     (jobs.check_only_duplicates_zeroed, sql.CHECK_ONLY_DUPLICATES_ZEROED),
     (jobs.check_reconciles_or_flags, sql.CHECK_RECONCILES_OR_FLAGS),
     (jobs.stack_violations, sql.STACK_VIOLATIONS),
+    (io_jobs.parquet_load, sql.PARQUET_LOAD),
+    (io_jobs.table_sink, sql.TABLE_SINK),
+    (io_jobs.materialize_marts, sql.MATERIALIZE_MARTS),
+    (io_jobs.export_csv, sql.EXPORT_CSV),
 ]
 
 ORDERED = [

@@ -574,3 +574,24 @@ SELECT account_id, batch_id, 'any', 'detail check failed but not flagged for man
   FROM reconciliation
  WHERE NOT (payment_check_passed AND charge_check_passed AND adjustment_check_passed) AND NOT needs_manual_review""")
 FULL_REFRESH = QUALITY_REPORT
+
+# ---- loads and sinks (what is read back equals what the feeds hold) ------------------
+_COLUMN_COUNTS = {
+    "accounts": 6, "payments": 7, "remits": 6, "utility_charges": 7, "cust_charges": 5,
+    "adjustment_amts": 7, "adjustments": 5, "export_rc": 6,
+}
+PARQUET_LOAD = _q(_per_feed(
+    "SELECT '{table}' AS table_name, count(*) AS row_count, "
+    "CAST(" + "CASE '{table}' " + " ".join(f"WHEN '{t}' THEN {n}" for t, n in _COLUMN_COUNTS.items())
+    + " END AS BIGINT) AS column_count FROM {table}"))
+TABLE_SINK = _q(_per_feed(
+    "SELECT '{table}' AS table_name, 'csv' AS format, count(*) AS rows_read_back FROM {table} "
+    "UNION ALL SELECT '{table}', 'parquet', count(*) FROM {table}"))
+MATERIALIZE_MARTS = _q("""
+SELECT 'dim_account' AS mart_name, count(*) AS row_count FROM stg_accounts
+UNION ALL SELECT 'fct_payments', count(*) FROM stg_payments
+UNION ALL SELECT 'fct_utility_charges', count(*) FROM stg_utility_charges
+UNION ALL SELECT 'fct_adjustments', count(*) FROM stg_adjustment_amts
+UNION ALL SELECT 'fct_reconciliation', count(*) FROM reconciliation
+UNION ALL SELECT 'recon_export', count(*) FROM recon_export""")
+EXPORT_CSV = _q("SELECT batch_id, count(*) AS data_rows FROM recon_export GROUP BY batch_id")
