@@ -73,6 +73,7 @@ CASES = [
     (jobs.check_only_duplicates_zeroed, sql.CHECK_ONLY_DUPLICATES_ZEROED),
     (jobs.check_reconciles_or_flags, sql.CHECK_RECONCILES_OR_FLAGS),
     (jobs.stack_violations, sql.STACK_VIOLATIONS),
+    (jobs.quality_report_by_cycle, sql.QUALITY_REPORT_BY_CYCLE),
     (io_jobs.parquet_load, sql.PARQUET_LOAD),
     (io_jobs.table_sink, sql.TABLE_SINK),
     (io_jobs.materialize_marts, sql.MATERIALIZE_MARTS),

@@ -595,3 +595,73 @@ UNION ALL SELECT 'fct_adjustments', count(*) FROM stg_adjustment_amts
 UNION ALL SELECT 'fct_reconciliation', count(*) FROM reconciliation
 UNION ALL SELECT 'recon_export', count(*) FROM recon_export""")
 EXPORT_CSV = _q("SELECT batch_id, count(*) AS data_rows FROM recon_export GROUP BY batch_id")
+
+
+def _violations_by_cycle() -> list[tuple[str, str, str]]:
+    """Each rule's violations with the cycle they concern (``batch_id``);
+    NULL for rules on the account dimension, which concern every cycle."""
+    out = []
+    first_cols = dict(_STAGED_IDS + _MART_IDS)
+    for model, col in _STAGED_IDS + _MART_IDS:
+        src = _source(model)
+        if model in ("stg_accounts", "dim_account"):
+            out.append((f"unique_{model}_{col}", "unique",
+                        f"SELECT CAST({col} AS VARCHAR) AS violation, CAST(NULL AS VARCHAR) AS batch_id FROM {src} "
+                        f"WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"))
+            out.append((f"not_null_{model}_{col}", "not_null",
+                        f"SELECT CAST({col} AS VARCHAR) AS violation, CAST(NULL AS VARCHAR) AS batch_id FROM {src} "
+                        f"WHERE {col} IS NULL"))
+            continue
+        src_b = src if not src.startswith("(SELECT record_id") else src.replace(
+            ", account_id FROM zeroed", ", account_id, batch_id FROM zeroed")
+        out.append((f"unique_{model}_{col}", "unique",
+                    f"SELECT DISTINCT CAST(s.{col} AS VARCHAR) AS violation, s.batch_id FROM {src_b} s "
+                    f"JOIN (SELECT {col} FROM {src_b} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1) d "
+                    f"ON d.{col} = s.{col}"))
+        out.append((f"not_null_{model}_{col}", "not_null",
+                    f"SELECT CAST({col} AS VARCHAR) AS violation, batch_id FROM {src_b} WHERE {col} IS NULL"))
+    for model in ("stg_payments", "stg_remits", "stg_utility_charges", "fct_payments", "fct_utility_charges",
+                  "fct_adjustments", "fct_reconciliation"):
+        src_b = _source(model).replace(", account_id FROM zeroed", ", account_id, batch_id FROM zeroed")
+        out.append((f"not_null_{model}_account_id", "not_null",
+                    f"SELECT CAST({first_cols[model]} AS VARCHAR) AS violation, batch_id FROM {src_b} "
+                    f"WHERE account_id IS NULL"))
+    out.append(("not_null_fct_reconciliation_status", "not_null",
+                "SELECT recon_id AS violation, batch_id FROM reconciliation WHERE status IS NULL"))
+    for model, _ in _MART_IDS[1:5]:
+        src_b = _source(model).replace(", account_id FROM zeroed", ", account_id, batch_id FROM zeroed")
+        out.append((f"relationships_{model}_account_id", "relationships",
+                    f"SELECT c.account_id AS violation, c.batch_id FROM {src_b} c WHERE c.account_id IS NOT NULL "
+                    f"AND c.account_id NOT IN (SELECT account_id FROM stg_accounts WHERE account_id IS NOT NULL)"))
+    out.append(("accepted_values_fct_reconciliation_status", "accepted_values",
+                "SELECT DISTINCT status AS violation, batch_id FROM reconciliation WHERE status IS NOT NULL "
+                "AND status NOT IN ('GREEN', 'RED')"))
+    out.append(("assert_only_duplicates_zeroed", "invariant",
+                "SELECT record_id AS violation, batch_id FROM zeroed WHERE coalesce(is_zeroed AND NOT is_duplicate, false) "
+                "OR coalesce(adjusted_amount <> 0 AND adjusted_amount <> original_amount, false)"))
+    out.append(("assert_zero_out_reconciles_or_flags", "invariant",
+                "SELECT account_id || '|' || batch_id AS violation, batch_id FROM rollup "
+                "WHERE check_passed AND residual_after_dedupe > 0.01 "
+                "UNION ALL SELECT account_id || '|' || batch_id, batch_id FROM reconciliation "
+                "WHERE NOT (payment_check_passed AND charge_check_passed AND adjustment_check_passed) "
+                "AND NOT needs_manual_review"))
+    for model in ("stg_remits", "stg_cust_charges", "stg_adjustments", "stg_export_rc"):
+        out.append((f"unique_key_{model}", "key",
+                    f"SELECT account_id || '|' || batch_id AS violation, batch_id FROM {model} "
+                    f"GROUP BY account_id, batch_id HAVING count(*) >= 2"))
+    return out
+
+
+_BY_CYCLE = _violations_by_cycle()
+_BY_CYCLE_STACKED = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS rule_name, violation, batch_id FROM ({sql})" for name, _, sql in _BY_CYCLE)
+QUALITY_REPORT_BY_CYCLE = _q(f"""
+SELECT g.batch_id, g.rule_name, g.kind,
+       CASE WHEN count(v.rule_name) > 0 THEN 'fail' ELSE 'pass' END AS status,
+       count(v.rule_name) AS failures
+  FROM (SELECT c.batch_id, r.rule_name, r.kind
+          FROM (SELECT DISTINCT batch_id FROM stg_remits) c
+          JOIN (VALUES {", ".join(f"('{n}', '{k}')" for n, k, _ in _BY_CYCLE)}) r(rule_name, kind) ON true) g
+  LEFT JOIN ({_BY_CYCLE_STACKED}) v
+    ON v.rule_name = g.rule_name AND (v.batch_id = g.batch_id OR v.batch_id IS NULL)
+ GROUP BY g.batch_id, g.rule_name, g.kind""")
