@@ -109,3 +109,17 @@ def test_account_detail_matches_sql(spark, sf_small, con):
     got = jobs.account_detail(spark, sf_small)
     assert_same(got.drop("position"), con, f"SELECT * EXCLUDE (position) FROM ({sql.ACCOUNT_DETAIL})")
     assert_same(got.select("source", "position"), con, f"SELECT source, position FROM ({sql.ACCOUNT_DETAIL})")
+
+
+ODD_CASES = [
+    (jobs.zero_out_dedupe, sql.ZERO_OUT_DEDUPE),
+    (jobs.reconciliation, sql.RECONCILIATION),
+    (jobs.recon_export, sql.RECON_EXPORT),
+    (jobs.stack_violations, sql.STACK_VIOLATIONS),
+]
+
+
+@pytest.mark.parametrize("job,statement", ODD_CASES, ids=[j.__name__ for j, _ in ODD_CASES])
+def test_job_matches_sql_on_odd_rows(spark, sf_odd, job, statement):
+    # The odd copy carries NULL keys and amounts, repeated rows and repeated summary keys.
+    assert_same(job(spark, sf_odd), duck(sf_odd), statement)
