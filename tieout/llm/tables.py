@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +55,10 @@ def release_shuffles(spark: SparkSession) -> None:
 
     Spark does so when the driver collects its garbage, which an idle driver
     may not do for a long time; between the phases of a large job that would
-    keep every phase's files on disk at once.
+    keep every phase's files on disk at once. The first round frees Python's hold on
+    the plans, which it gives up in the background, the second the plans themselves.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
