@@ -39,7 +39,7 @@ def unpack_table(data: bytes) -> pa.Table:
 
 
 def pack_array(values: np.ndarray) -> bytes:
-    """Sorted numbers in few bytes: equal bytes of neighbours stand together."""
+    """Sorted or small numbers in few bytes: bytes of the same place value stand together."""
     size = values.dtype.itemsize
     return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, size).T).tobytes(), 1)
 

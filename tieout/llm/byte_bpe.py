@@ -32,7 +32,7 @@ from tieout.llm.tables import release_shuffles, stored, stored_by
 
 #: The split pattern of the vocabulary, with white space as Unicode defines it.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?![^\p{White_Space}])|\p{White_Space}+"
-BLOCK_CHARS = 4 << 20
+BLOCK_CHARS = 6 << 20
 WORDS_PER_BUCKET = 200_000
 
 
@@ -52,15 +52,16 @@ def _blocks(docs: DataFrame, text: str) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             words = list(seen)
-            order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+            flat = np.concatenate(places)
+            # frequent words get small numbers, which take little room
+            order = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
             rank = np.empty(len(words), np.uint32)
             rank[order] = np.arange(len(words))
-            flat = rank[np.concatenate(places)] if places else np.zeros(0, np.uint32)
             table = pa.Table.from_batches(rows)
             table = table.drop_columns([text]) if table.num_columns > 1 else pa.table({"": pa.nulls(len(table))})
             return pa.RecordBatch.from_pydict({
                 "block": pa.array([number], pa.int64()), "n_words": pa.array([len(words)], pa.int64()), "rows": [B.pack_table(table)],
-                "sizes": [np.array(sizes, np.int64).tobytes()], "places": [zstandard.compress(flat.tobytes(), 3)],
+                "sizes": [np.array(sizes, np.int64).tobytes()], "places": [B.pack_array(rank[flat])],
                 "words": [B.pack_table(pa.table({"w": pa.array([words[i] for i in order], pa.string())}))]})
 
         for batch in batches:
@@ -130,7 +131,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
             lengths[at], starts[at] = size, base + np.cumsum(size) - size
             flat.append(np.frombuffer(zstandard.decompress(r["tokens"]), np.uint32))
             base += len(flat[-1])
-        places = np.frombuffer(zstandard.decompress(block["places"][0].as_py()), np.uint32)
+        places = B.unpack_array(block["places"][0].as_py(), np.uint32)
         tokens, ends = B.gather(np.concatenate(flat), starts[places], lengths[places])
         at = ends[np.concatenate([[0], np.cumsum(np.frombuffer(block["sizes"][0].as_py(), np.int64))])] * 4
         body = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(tokens)]).cast(pa.binary())
