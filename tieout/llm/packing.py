@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from tieout.llm.tables import release_shuffles, stored
 from tieout.llm.word_bpe import WordBpe
 
 LENGTH, SLICE = 4096, 256
-CHUNK = 2048
+CHUNK_BYTES = 2 << 20
 
 
 def tokenized(docs: DataFrame, vocabulary: str, doc_id: str, text: str, source: str, end_id: int) -> DataFrame:
@@ -41,8 +43,12 @@ def tokenized(docs: DataFrame, vocabulary: str, doc_id: str, text: str, source:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, chunk = WordBpe(shared.value), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for k in range(0, batch.num_rows, CHUNK):
-                part = batch.slice(k, CHUNK)
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1 if len(ends) else []
+            for a, b in pairwise([0, *cuts, batch.num_rows]):
+                part = batch.slice(a, b - a)
+                if not len(part):
+                    continue
                 ids, at = bpe.encode(pa.chunked_array([part.column(1)]))
                 ids = np.insert(ids, at[1:], end_id).astype(np.uint32)
                 at = at + np.arange(len(at))

@@ -18,7 +18,8 @@ from tieout.llm import blocks as B
 from tieout.llm import hashing
 
 SPACE, LETTER, DIGIT, OTHER = range(4)
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 2_000_000
+END = "</w>"
 #: Endings that the vocabulary splits off after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -41,7 +42,28 @@ class WordBpe:
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_str(file)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, np.ndarray] = {}
+        ends = np.array([i for word, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if word.endswith(END)])
+        self.last = np.isin(np.arange(self.tokenizer.get_vocab_size()), ends)
+        self._forget()
+
+    def _forget(self) -> None:
+        """No known words: their sorted hashes, and where the ids of each stand in ``codes``."""
+        self.keys, self.starts, self.sizes, self.codes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Encode new words, many at a time; a word's last id tells where the next begins."""
+        lines = [" ".join(words[k: k + 256]) for k in range(0, len(words), 256)]
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(words):
+            raise ValueError("the vocabulary doesn't mark where words end")
+        starts = np.concatenate([[0], ends[:-1]])
+        every = np.concatenate([self.keys, keys])
+        order = np.argsort(every, kind="stable")
+        self.keys = every[order]
+        self.starts = np.concatenate([self.starts, starts + len(self.codes)])[order]
+        self.sizes = np.concatenate([self.sizes, ends - starts])[order]
+        self.codes = np.concatenate([self.codes, ids])
 
     def _plain(self, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Code points of all texts in lower case, end to end, and where each text begins."""
@@ -87,15 +109,14 @@ class WordBpe:
         starts, ends = self._words(points, at)
         hashes = hashing.spans(hashing.mix(points.astype(np.uint64) + np.uint64(1)), starts, ends)
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        keys = keys.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        words = [points[starts[i]: ends[i]].tobytes().decode("utf-32-le") for i in first[new]]
-        for k, code in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[keys[k]] = np.array(code.ids, np.uint32)
-        codes = [self.known[key] for key in keys]
-        sizes = np.array([len(c) for c in codes], np.int64)
-        flat = np.concatenate(codes) if codes else np.zeros(0, np.uint32)
-        ids, after = B.gather(flat, (np.cumsum(sizes) - sizes)[which], sizes[which])
+        if len(self.keys) > KNOWN_WORDS:
+            self._forget()
+        place = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[place] != keys) if len(self.keys) else np.arange(len(keys))
+        if len(new):
+            lines = points.tobytes()
+            self._learn(keys[new], [lines[4 * a: 4 * b].decode("utf-32-le") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            place = np.searchsorted(self.keys, keys)
+        which = place[which]
+        ids, after = B.gather(self.codes, self.starts[which], self.sizes[which])
         return ids, after[np.searchsorted(starts, at)]
