@@ -27,12 +27,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tieout.config import CHECKS, MONEY, MONEY_SUM, SLACK, CheckSpec
 from tieout.operators.joins import join_null_safe, union_all
 from tieout.operators.scan import running_sums
 from tieout.operators.staging import Staged
+from tieout.sources.workdir import ensure_checkpoint_dir
 
 #: Group of the zero-out: one check of one account in one cycle.
 GROUP: tuple[str, str, str] = ("check_name", "account_id", "batch_id")
@@ -42,12 +42,6 @@ GROUP: tuple[str, str, str] = ("check_name", "account_id", "batch_id")
 HOT_GROUP_ROWS = 2_000_000
 HOT_GROUP_ROWS_CONF = "tieout.zeroOut.hotGroupRows"
 
-#: At most this many groups are routed as hot; the list is broadcast, so it
-#: needs a bound.  Since all groups together hold N rows, at most
-#: N / hot_group_rows groups can exceed the threshold; if more than this
-#: many do, the threshold is raised to the size of the largest excluded one.
-MAX_HOT_GROUPS = 20_000
-
 ZEROED_COLUMNS = (
     "check_name", "record_id", "account_id", "batch_id", "original_amount",
     "is_duplicate", "is_zeroed", "adjusted_amount", "target_amount",
@@ -188,24 +182,12 @@ def _zero_out_scanned(detail: DataFrame, group_info: DataFrame, buckets: int | N
     return _flag(_with_excess(d))
 
 
-def _hot_groups(detail: DataFrame, hot_group_rows: int, max_hot_groups: int) -> list | None:
-    """Keys of the groups above the threshold (a bounded, checked list), or None."""
+def _hot_groups(detail: DataFrame, hot_group_rows: int) -> DataFrame | None:
+    """Keys of all groups above the threshold, as a table of its own, or None."""
+    ensure_checkpoint_dir(detail.sparkSession)
     sizes = detail.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("rows"))
-    top = (
-        sizes.where(F.col("rows") > hot_group_rows)
-        .orderBy(F.col("rows").desc())
-        .limit(max_hot_groups + 1)
-        .collect()
-    )
-    if not top:
-        return None
-    if len(top) > max_hot_groups:
-        cut = top[max_hot_groups]["rows"]
-        top = [r for r in top if r["rows"] > cut]
-    return [tuple(r[k] for k in GROUP) for r in top] or None
-
-
-_GROUP_SCHEMA = StructType([StructField(k, StringType()) for k in GROUP])
+    hot = sizes.where(F.col("rows") > hot_group_rows).select(*GROUP).checkpoint()
+    return None if hot.isEmpty() else hot
 
 
 _FROM_SESSION = -1
@@ -216,7 +198,6 @@ def zero_out(
     targets: DataFrame,
     *,
     hot_group_rows: int | None = _FROM_SESSION,
-    max_hot_groups: int = MAX_HOT_GROUPS,
     buckets: int | None = None,
 ) -> DataFrame:
     """Apply the zero-out rule to stacked detail against per-group targets.
@@ -240,20 +221,18 @@ def zero_out(
         *carried, "target_amount", "occurrence_num", "raw_detail_sum", "excess_amount",
         "pos_dup_running", "neg_dup_running", "is_duplicate", "is_zeroed", "adjusted_amount",
     ]
-    hot = None if hot_group_rows is None else _hot_groups(detail, hot_group_rows, max_hot_groups)
+    hot = None if hot_group_rows is None else _hot_groups(detail, hot_group_rows)
     if hot is None:
         return _zero_out_windowed(detail, targets).select(*out_cols)
 
-    spark = detail.sparkSession
-    hot_keys = spark.createDataFrame(hot, _GROUP_SCHEMA)
-    marked = join_null_safe(detail, F.broadcast(hot_keys.withColumn("__hot", F.lit(True))), GROUP, "left")
+    marked = join_null_safe(detail, hot.withColumn("__hot", F.lit(True)), GROUP, "left")
     ordinary = marked.where(F.col("__hot").isNull()).drop("__hot")
     heavy = marked.where(F.col("__hot")).drop("__hot")
 
-    raw_sums = join_null_safe(detail, F.broadcast(hot_keys), GROUP, "left_semi").groupBy(*GROUP).agg(
+    raw_sums = join_null_safe(detail, hot, GROUP, "left_semi").groupBy(*GROUP).agg(
         F.sum("original_amount").cast(MONEY_SUM).alias("raw_detail_sum")
     )
-    hot_targets = join_null_safe(targets, F.broadcast(hot_keys), GROUP, "left_semi")
+    hot_targets = join_null_safe(targets, hot, GROUP, "left_semi")
     group_info = join_null_safe(raw_sums, hot_targets, GROUP, "left")
 
     windowed = _zero_out_windowed(ordinary, targets).select(*out_cols)

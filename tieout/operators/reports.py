@@ -225,12 +225,3 @@ def account_detail(facts: dict[str, tuple[DataFrame, str, str, str]], account_id
     # (not a duplicate), then zeroed duplicates, then duplicates left open.
     order = ["record_id", F.col("is_duplicate").asc_nulls_first(), F.col("is_zeroed").desc_nulls_last()]
     return running_sums(rows, ["source"], order, {"position": (F.lit(1), "bigint")})
-
-
-def busiest_key(zeroed: DataFrame, batch_id: Column | str | None = None) -> DataFrame:
-    """The account-cycle with the most detail rows (one row), for a default drill-down."""
-    rows = zeroed.where(F.col("account_id").isNotNull())
-    if batch_id is not None:
-        rows = rows.where(F.col("batch_id") == batch_id)
-    sizes = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
-    return sizes.orderBy(F.col("rows").desc(), "account_id", "batch_id").limit(1).select(*KEY)

@@ -7,6 +7,8 @@ returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from tieout.operators import dedupe, inventory, quality, reconcile, reports
 from tieout.operators.joins import union_all
 from tieout.operators.staging import stage, stage_all
 from tieout.plans.marts import Reconciled, quality_models
-from tieout.schemas import FEEDS, id_column
-from tieout.sources.feeds import load_feeds, read_feed
-from tieout.sources.workdir import fresh_dir
+from tieout.schemas import CYCLE_FEEDS, FEEDS, id_column
+from tieout.sources.feeds import Feeds, load_feeds, read_feed
+from tieout.sources.sinks import written
+from tieout.sources.workdir import fresh_dir, remove_dir
 
 
 def _reconciled(spark: SparkSession, raw_dir: str) -> Reconciled:
@@ -99,13 +102,14 @@ def pivot_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The full verdict per account-cycle."""
-    return _reconciled(spark, raw_dir).verdict
+    """The full verdict per account-cycle, written as a table partitioned by cycle."""
+    return written(_reconciled(spark, raw_dir).verdict, fresh_dir(spark, "reconciliation"))
 
 
 def recon_export(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The analyst export per reconciled account-cycle of a known account."""
-    return _reconciled(spark, raw_dir).export
+    """The analyst export per reconciled account-cycle of a known account, written
+    as a table partitioned by cycle."""
+    return written(_reconciled(spark, raw_dir).export, fresh_dir(spark, "recon_export"))
 
 
 def zeroed_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -195,18 +199,18 @@ def negative_duplicate_running(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fct_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Payment audit trail."""
-    return reconcile.fact_table(_zeroed_for(spark, raw_dir, PAYMENT), PAYMENT)
+    """Payment audit trail, written as a table partitioned by cycle."""
+    return written(reconcile.fact_table(_zeroed_for(spark, raw_dir, PAYMENT), PAYMENT), fresh_dir(spark, "fct_payments"))
 
 
 def fct_utility_charges(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Utility charge audit trail."""
-    return reconcile.fact_table(_zeroed_for(spark, raw_dir, CHARGE), CHARGE)
+    """Utility charge audit trail, written as a table partitioned by cycle."""
+    return written(reconcile.fact_table(_zeroed_for(spark, raw_dir, CHARGE), CHARGE), fresh_dir(spark, "fct_utility_charges"))
 
 
 def fct_adjustments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Adjustment audit trail."""
-    return reconcile.fact_table(_zeroed_for(spark, raw_dir, ADJUSTMENT), ADJUSTMENT)
+    """Adjustment audit trail, written as a table partitioned by cycle."""
+    return written(reconcile.fact_table(_zeroed_for(spark, raw_dir, ADJUSTMENT), ADJUSTMENT), fresh_dir(spark, "fct_adjustments"))
 
 
 def attach_attributes(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -242,18 +246,17 @@ def summary_key_guard(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- reports ---------------------------------------------------------------
 
-def _latest_batch(staged) -> str | None:
-    row = staged.remits.agg(F.max("batch_id").alias("b")).first()  # one row
-    return row["b"] if row else None
+#: The account and cycle that drill-downs show when none is given.
+ACCOUNT, CYCLE = "ACCT-0000000001", "B0012"
 
 
-def _default_key(r: Reconciled, account_id: str | None, batch_id: str | None) -> tuple[str, str]:
-    """Drill-down key: given values, else the busiest account of the latest cycle."""
-    batch = batch_id or _latest_batch(r.staged)
-    if account_id is None:
-        row = reports.busiest_key(r.zeroed, F.lit(batch)).first()  # one row
-        account_id = row["account_id"] if row else ""
-    return account_id, batch
+def _reconciled_for(spark: SparkSession, raw_dir: str, batch_id: str, account_id: str | None = None) -> Reconciled:
+    """The reconciliation of one cycle, or of one account in it; other rows aren't read."""
+    wanted = F.col("batch_id") == batch_id
+    if account_id is not None:
+        wanted = wanted & (F.col("account_id") == account_id)
+    feeds = load_feeds(spark, raw_dir)
+    return Reconciled.from_feeds(Feeds(**{t: df if t == "accounts" else df.where(wanted) for t, df in feeds.items()}))
 
 
 def outcome_class(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -311,16 +314,14 @@ def export_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.export_order(_reconciled(spark, raw_dir).export)
 
 
-def cycle_export(spark: SparkSession, raw_dir: str, batch_id: str | None = None) -> DataFrame:
-    """Export rows of one cycle (default: the latest)."""
-    r = _reconciled(spark, raw_dir)
-    return reports.cycle_export(r.export, batch_id or _latest_batch(r.staged))
+def cycle_export(spark: SparkSession, raw_dir: str, batch_id: str = CYCLE) -> DataFrame:
+    """Export rows of one cycle."""
+    return reports.cycle_export(_reconciled_for(spark, raw_dir, batch_id).export, batch_id)
 
 
-def cycle_roster(spark: SparkSession, raw_dir: str, batch_id: str | None = None) -> DataFrame:
-    """Accounts of one cycle (default: the latest) with name and status, by account."""
-    r = _reconciled(spark, raw_dir)
-    return reports.cycle_roster(r.export, batch_id or _latest_batch(r.staged))
+def cycle_roster(spark: SparkSession, raw_dir: str, batch_id: str = CYCLE) -> DataFrame:
+    """Accounts of one cycle with name and status, by account."""
+    return reports.cycle_roster(_reconciled_for(spark, raw_dir, batch_id).export, batch_id)
 
 
 def queue_matched(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -343,23 +344,20 @@ def queue_approval(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.queue_approval(_reconciled(spark, raw_dir).export)
 
 
-def account_verdict(spark: SparkSession, raw_dir: str, account_id: str | None = None,
-                    batch_id: str | None = None) -> DataFrame:
-    """The verdict of one account-cycle (default: busiest account of the latest cycle)."""
-    r = _reconciled(spark, raw_dir)
-    account, batch = _default_key(r, account_id, batch_id)
-    return reports.account_verdict(r.verdict, account, batch)
+def account_verdict(spark: SparkSession, raw_dir: str, account_id: str = ACCOUNT,
+                    batch_id: str = CYCLE) -> DataFrame:
+    """The verdict of one account-cycle."""
+    return reports.account_verdict(_reconciled_for(spark, raw_dir, batch_id, account_id).verdict, account_id, batch_id)
 
 
-def account_detail(spark: SparkSession, raw_dir: str, account_id: str | None = None,
-                   batch_id: str | None = None) -> DataFrame:
+def account_detail(spark: SparkSession, raw_dir: str, account_id: str = ACCOUNT,
+                   batch_id: str = CYCLE) -> DataFrame:
     """Every detail record of one account-cycle, numbered by id within each ledger."""
-    r = _reconciled(spark, raw_dir)
-    account, batch = _default_key(r, account_id, batch_id)
+    r = _reconciled_for(spark, raw_dir, batch_id, account_id)
     facts = {
         c.name: (r.fact(c), c.record_id, c.record_date, c.category) for c in CHECKS
     }
-    return reports.account_detail(facts, account, batch)
+    return reports.account_detail(facts, account_id, batch_id)
 
 
 def freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -380,12 +378,16 @@ def id_high_water(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- quality ----------------------------------------------------------------
 
-def _models(spark: SparkSession, raw_dir: str, materialize: bool = True):
-    """Tables the rules read.  All 47 rules read the zero-out and the verdict
-    many times, so for them those are written once as Parquet work tables in
-    the shared folder and read back column by column."""
-    r = _reconciled(spark, raw_dir)
-    return quality_models(r.materialized(fresh_dir(spark, "quality-work")) if materialize else r)
+def _judged(spark: SparkSession, raw_dir: str, judge: Callable[[Reconciled], DataFrame]) -> DataFrame:
+    """What ``judge`` finds, written and read back.
+
+    All 47 rules read the zero-out and the verdict many times, so those are
+    written once as Parquet work tables in the shared folder, and removed when
+    the findings are there."""
+    work, out = fresh_dir(spark, "quality-work"), fresh_dir(spark, "quality")
+    found = written(judge(_reconciled(spark, raw_dir).materialized(work)), out, ())
+    remove_dir(spark, work)
+    return found
 
 
 def check_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -413,12 +415,13 @@ def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fact and verdict rows whose account is missing from the dimension."""
-    m = _models(spark, raw_dir, materialize=False)
+    m = quality_models(_reconciled(spark, raw_dir))
     parts = []
     for model, row_id in (("fct_payments", "payment_id"), ("fct_utility_charges", "charge_id"),
                           ("fct_adjustments", "adjustment_id"), ("fct_reconciliation", "recon_id")):
+        child = "reconciliation" if model == "fct_reconciliation" else model
         parts.append(quality.check_relationship(m[model], "account_id", m["dim_account"], "account_id", row_id)
-                     .select(F.lit(model).alias("child"), "row_id", F.col("key").alias("account_id")))
+                     .select(F.lit(child).alias("child"), "row_id", F.col("key").alias("account_id")))
     return union_all(parts)
 
 
@@ -440,21 +443,23 @@ def check_reconciles_or_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def stack_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Violations of all 47 rules, tagged with the rule."""
-    return quality.stack_violations(_models(spark, raw_dir))
+    return _judged(spark, raw_dir, lambda r: quality.stack_violations(quality_models(r)))
 
 
 def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row per rule with kind, status and failures."""
-    return quality.quality_report(spark, quality.stack_violations(_models(spark, raw_dir)))
+    return _judged(spark, raw_dir, lambda r: quality.quality_report(spark, quality.stack_violations(quality_models(r))))
 
 
 
 def quality_report_by_cycle(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rule outcomes per cycle: a violation counts for every cycle it concerns
     (rules on the account dimension count for all cycles)."""
-    r = _reconciled(spark, raw_dir).materialized(fresh_dir(spark, "quality-work"))
-    # One value per cycle.
-    cycles = sorted(row["batch_id"] for row in r.staged.remits.select("batch_id").distinct().collect())
-    violations = quality.stack_violations(quality_models(r), with_cycles=True)
-    return quality.failures_by_cycle(spark, violations, cycles).select(
-        "batch_id", "rule_name", "kind", "status", "failures")
+    def judge(r: Reconciled) -> DataFrame:
+        seen = union_all([r.staged.table(t).select("batch_id") for t in CYCLE_FEEDS]).where("batch_id is not null")
+        cycles = sorted(row["batch_id"] for row in seen.distinct().collect())  # one value per cycle
+        violations = quality.stack_violations(quality_models(r), with_cycles=True)
+        return quality.failures_by_cycle(spark, violations, cycles).select(
+            "batch_id", "rule_name", "kind", "status", "failures")
+
+    return _judged(spark, raw_dir, judge)

@@ -555,7 +555,7 @@ CHECK_NOT_NULL = _q(
         for t, i in (("payments", "payment_id"), ("remits", "remit_id"), ("utility_charges", "charge_id")))
 )
 CHECK_RELATIONSHIP = _q("\nUNION ALL\n".join(
-    f"SELECT '{model}' AS child, CAST({col} AS VARCHAR) AS row_id, account_id FROM {_source(model)} "
+    f"SELECT '{model.replace('fct_reconciliation', 'reconciliation')}' AS child, CAST({col} AS VARCHAR) AS row_id, account_id FROM {_source(model)} "
     f"WHERE account_id IS NOT NULL AND account_id NOT IN (SELECT account_id FROM stg_accounts "
     f"WHERE account_id IS NOT NULL)"
     for model, col in _MART_IDS[1:5]))

@@ -33,6 +33,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     w.parquet(path)
 
 
+def written(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+    """Write ``df`` as a partitioned table and return the table, columns in their order."""
+    write_parquet(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (
         spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")

@@ -31,6 +31,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`fresh_dir` named earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The context's checkpoint folder, placed under the shared root if unset."""
     sc = spark.sparkContext
