@@ -114,13 +114,13 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules that pick out the rows whose boolean column ``poor`` is true.
 
-    A third of the rows, chosen by a hash of their measures, is held back for
+    A third of the rows, chosen by a hash of all their columns, is held back for
     pruning.  ``min_precision`` is the share of rejected texts that must be
     poor in both parts, ``min_rows`` the least number of poor rows to cover.
     """
     names = list(FEATURES)
     rows = labelled.where(F.col(poor).isNotNull()).select(
-        F.col(poor).cast("int").alias("y"), (F.pmod(F.xxhash64(measures), F.lit(3)) == 0).alias("held"),
+        F.col(poor).cast("int").alias("y"), (F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) == 0).alias("held"),
         *(feature(measures, n).alias(n) for n in names))
     steps = [i / (n_thresholds + 1) for i in range(1, n_thresholds + 1)]
     cuts_of = lambda part: part.select(*(F.percentile_approx(n, steps, 10_000).alias(n) for n in names)).first()
@@ -218,7 +218,7 @@ def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     rows = with_measures(docs, text, m).select(*(F.col(f"`{c}`") for c in (docs.columns if carry is None else carry)), m)
     rows = stored(rows, "text-measures")
     marks = labels.select(F.col(doc_id).alias("_id"), (F.col(quality) == 0).alias("_poor"))
-    labelled = rows.select(F.col(f"`{doc_id}`").alias("_id"), m).where(~fails_minimum(m)).join(marks, "_id").select(m, "_poor")
+    labelled = rows.select(F.col(f"`{doc_id}`").alias("_id"), m).where(~fails_minimum(m)).join(marks, "_id").select("_id", m, "_poor")
     rules = learn_rules(labelled, "_poor", m)
     number = free_name(rows, "rule")
     said = F.array(*(F.lit(" and ".join(map(str, r))) for r in rules)).cast("array<string>")
