@@ -10,11 +10,14 @@ register's, so most send one or two.
 1. Texts with the same words are one text from here on.
 2. Texts that agree in a whole band of registers are candidates. In each bucket,
    every text is compared with the one that shares the most bands with others:
-   in a group of edited copies that is the original.
-3. Texts that this leaves in other groups than their bucket's centre are compared
-   with each other and with the rest of the bucket, unless their distances from the
-   centre differ by more than a link allows (the Jaccard distance obeys the triangle
-   inequality). So no candidate link between groups is lost, without all pairs.
+   in a group of edited copies that is the original, the bucket's centre.
+3. Two texts that a centre leaves in different groups may still be linked. What they
+   share then lies partly outside the centre, so they have a shingle in common that
+   the centre lacks: such shingles are the buckets of the next round, but the texts of a
+   bucket that has only a few are compared with each other at once. Texts that are
+   mostly a part of the centre need not, so those of fitting lengths are compared with
+   each other. Rounds end when no centre has texts of different groups. So no candidate
+   link between groups is lost, without all pairs.
 4. A link is kept if the exact Jaccard similarity of the shingle sets reaches the
    threshold; connected texts are a group.
 
@@ -44,6 +47,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 4
 SET_BITS = 40
 CHUNK = 1024
+FEW = 20  # texts that are compared with each other rather than with a centre
 IN_WORD = np.array([c >= 128 or chr(c).isalnum() or c == 95 for c in range(256)])
 
 
@@ -115,21 +119,58 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, key: str | None) -> Dat
     return docs.select(*columns).mapInArrow(sign, "row long, doc long, h1 long, h2 long, bands array<long>, set binary")
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    one = lambda name: sets.select(F.col("row").alias(name), F.col("set").alias(f"set_{name}"))
+    return pairs.join(one("b"), "b").join(one("a"), "a").select("a", "b", "set_a", "set_b")
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    last, held = None, None
+    for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        if x != last:
+            last, held = x, B.unpack_array(x, np.uint64)
+        yield held, B.unpack_array(y, np.uint64)
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` of rows a and b with the exact Jaccard similarity of their shingle sets."""
+    """``pairs`` of rows a and b with the exact Jaccard ``similarity`` of their shingle sets,
+    how many shingles they have in ``common`` and how many b has, its ``size``."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out, last, held = [], None, None
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                if x != last:
-                    last, held = x, B.unpack_array(x, np.uint64)
-                other = B.unpack_array(y, np.uint64)
-                both = len(np.intersect1d(held, other, assume_unique=True))
-                out.append(both / (len(held) + len(other) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.float64())], ["a", "b", "similarity"])
+            found = [(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)) for x, y in _unpacked(batch)]
+            common, first, size = np.array(found, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(common / (first + size - common)), pa.array(common), pa.array(size)], ["a", "b", "similarity", "common", "size"])
+
+    return _with_sets(pairs, sets).mapInArrow(measure, "a long, b long, similarity double, common long, size long")
 
-    one = lambda name: sets.select(F.col("row").alias(name), F.col("set").alias(f"set_{name}"))
-    return pairs.join(one("b"), "b").join(one("a"), "a").select("a", "b", "set_a", "set_b").mapInArrow(measure, "a long, b long, similarity double")
+
+def _added(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The first shingles of b that a lacks, in order of their hashes: as many as b can lack of a linked text, and one."""
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.setdiff1d(y, x, assume_unique=True)[: int((1 - threshold) * len(y) + 1e-9) + 1] for x, y in _unpacked(batch)]
+            at = np.repeat(np.arange(len(own)), [len(x) for x in own])
+            shingle = np.concatenate([*own, np.zeros(0, np.uint64)]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(shingle)], ["a", "b", "shingle"])
+
+    return _with_sets(pairs, sets).mapInArrow(differ, "a long, b long, shingle long")
+
+
+def _parts_of_centre(placed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different groups that can be linked by shingles of their centre alone.
+
+    That takes t / (1 + t) of their summed sizes, from each; ``most`` is the size of the
+    largest partner for which a text has that many. Equal steps of size make it an equal join.
+    """
+    step = lambda size: F.floor(F.log(size) * 20)
+    sized = placed.withColumn("most", F.col("common") * ((1 + threshold) / threshold) - F.col("size") + 1e-6).where(F.col("most") >= threshold * F.col("size"))
+    x = sized.where("root <> centre").withColumn("step", F.explode(F.sequence(step(threshold * F.col("size")), step(F.col("most"))))).alias("x")
+    y = sized.withColumn("step", step(F.col("size"))).alias("y")
+    once = (F.col("y.root") == F.col("y.centre")) | (F.col("x.b") < F.col("y.b"))
+    fits = (F.col("y.size") <= F.col("x.most")) & (F.col("x.size") <= F.col("y.most")) & (F.col("x.root") != F.col("y.root"))
+    pairs = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.step") == F.col("y.step")) & fits & once)
+    return pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8, key: str | None = None) -> DataFrame:
@@ -146,28 +187,35 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     banded = stored(banded.join(sizes, "bucket"), "shared-bands")
     release_shuffles(spark)
-    fame = banded.groupBy("row").agg(F.sum("size").alias("fame"))
-    famed = banded.select("bucket", "row").join(fame, "row")
-    centres = famed.groupBy("bucket").agg(F.max(F.struct("fame", (-F.col("row")).alias("row"))).alias("top")).select("bucket", (-F.col("top.row")).alias("a"))
-    members = stored(banded.select("bucket", F.col("row").alias("b")).join(centres, "bucket"), "bucket-members")
-    sets = stored(rows.join(banded.select("row").distinct(), "row").select("row", "set"), "candidate-sets")
-    release_shuffles(spark)
-    near = stored(_compared(members.select("a", "b").where("a <> b").distinct(), sets), "compared")
-    links = near.where(F.col("similarity") >= threshold).select("a", "b")
-    groups = components(links)
-
-    placed = members.join(near, ["a", "b"], "left").select("bucket", "a", F.col("b").alias("row"), (1 - F.coalesce("similarity", F.lit(1.0))).alias("far"))
-    placed = placed.join(groups.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
-    placed = placed.join(groups.select(F.col("node").alias("a"), F.col("root").alias("centre")), "a", "left").withColumn("centre", F.coalesce("centre", "a"))
-    placed = stored(placed.select("bucket", "row", "far", "root", (F.col("root") != F.col("centre")).alias("apart")), "placed")
-    x, y = placed.where("apart").alias("x"), placed.alias("y")
-    reach = F.abs(F.col("x.far") - F.col("y.far")) <= 1 - threshold + 1e-9
-    once = ~F.col("y.apart") | (F.col("x.row") < F.col("y.row"))
-    # a centre is at distance 0 and has been compared with everyone in its bucket
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root")) & reach & once & (F.col("y.far") > 0))
-    more = _compared(rest.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct(), sets)
-    links = links.unionAll(more.where(F.col("similarity") >= threshold).select("a", "b"))
-    groups = components(stored(links, "near-links"))
+    fame = stored(banded.groupBy("row").agg(F.sum("size").alias("fame")), "shared-counts")
+    sets = stored(rows.join(fame, "row").select("row", "set"), "candidate-sets")
+    buckets, links = banded.select("bucket", "row"), None
+    while True:
+        # one order of the texts for all rounds: each round's centres come later in it, so rounds end
+        centres = buckets.join(fame, "row").groupBy("bucket").agg(F.max(F.struct("fame", (-F.col("row")).alias("row"))).alias("top"))
+        pairs = buckets.join(centres, "bucket").select((-F.col("top.row")).alias("a"), F.col("row").alias("b")).where("a <> b").distinct()
+        near = stored(_compared(pairs, sets), "compared")
+        found = near.where(F.col("similarity") >= threshold).select("a", "b")
+        links = found if links is None else links.unionAll(found)
+        groups = components(links)
+        release_shuffles(spark)
+
+        placed = near.join(groups.withColumnRenamed("node", "b"), "b", "left").withColumn("root", F.coalesce("root", "b"))
+        mixed = placed.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("a")
+        mixed = mixed.join(groups.select(F.col("node").alias("a"), F.col("root").alias("centre")), "a", "left").withColumn("centre", F.coalesce("centre", "a"))
+        placed = stored(placed.join(mixed, "a"), "mixed-groups")
+        if placed.isEmpty():
+            break
+        shared = _added(placed.select("a", "b"), sets, threshold).join(placed.select("a", "b", "root"), ["a", "b"])
+        shared = stored(shared.select(F.xxhash64("a", "shingle").alias("bucket"), F.col("b").alias("row"), "root"), "added-shingles")
+        several = shared.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low < high")
+        shared = stored(shared.join(several.select("bucket", "size"), "bucket"), "next-buckets")
+        buckets = shared.where(F.col("size") > FEW).select("bucket", "row")
+        x, y = (shared.where(F.col("size") <= FEW).alias(name) for name in "xy")
+        few = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.row") < F.col("y.row")) & (F.col("x.root") != F.col("y.root")))
+        direct = few.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).unionAll(_parts_of_centre(placed, threshold)).distinct()
+        more = stored(_compared(direct, sets), "compared-directly")
+        links = links.unionAll(more.where(F.col("similarity") >= threshold).select("a", "b"))
 
     final = rows.select("row", "doc", "h1", "h2", F.col("set").isNotNull().alias("has")).join(copies, ["h1", "h2"], "left")
     final = final.withColumn("first", F.when(F.col("has"), F.col("first")).otherwise(F.col("row")))
