@@ -14,7 +14,8 @@ register's, so most send one or two.
 3. Two texts that a centre leaves in different groups may still be linked. What they
    share then lies partly outside the centre, so they have a shingle in common that
    the centre lacks: such shingles are the buckets of the next round, but the texts of a
-   bucket that has only a few are compared with each other at once. Texts that are
+   bucket that has only a few are compared with each other at once. What counts as few
+   doubles each round, while the texts left about halve. Texts that are
    mostly a part of the centre need not, so those of fitting lengths are compared with
    each other. Rounds end when no centre has texts of different groups. So no candidate
    link between groups is lost, without all pairs.
@@ -40,14 +41,14 @@ from pyspark.sql import functions as F
 
 from tieout.llm import blocks as B
 from tieout.llm import hashing
-from tieout.llm.components import components
-from tieout.llm.tables import free_name, release_shuffles, stored, stored_by
+from tieout.llm.components import merged
+from tieout.llm.tables import free_name, release_shuffles, stored
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 4
 SET_BITS = 40
 CHUNK = 1024
-FEW = 20  # texts that are compared with each other rather than with a centre
+FEW = 20  # texts that are compared with each other rather than with a centre; doubles each round
 IN_WORD = np.array([c >= 128 or chr(c).isalnum() or c == 95 for c in range(256)])
 
 
@@ -179,7 +180,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     ``key`` names a column of distinct long numbers, which the result then has too."""
     spark = docs.sparkSession
-    rows = stored_by(_signatures(docs, doc_id, text, key), "row", "signatures")
+    rows = stored(_signatures(docs, doc_id, text, key), "signatures")
     copies = rows.where("set is not null").groupBy("h1", "h2").agg(F.min("row").alias("first"), F.count("*").alias("n"))
     copies = stored(copies, "equal-texts")
     banded = rows.join(copies.select(F.col("first").alias("row")), "row").select("row", F.posexplode("bands").alias("band", "key"))
@@ -189,7 +190,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     release_shuffles(spark)
     fame = stored(banded.groupBy("row").agg(F.sum("size").alias("fame")), "shared-counts")
     sets = stored(rows.join(fame, "row").select("row", "set"), "candidate-sets")
-    buckets, links = banded.select("bucket", "row"), None
+    groups = fame.select(F.col("row").alias("node"), F.col("row").alias("root"))
+    buckets, links, few = banded.select("bucket", "row"), None, FEW
     while True:
         # one order of the texts for all rounds: each round's centres come later in it, so rounds end
         centres = buckets.join(fame, "row").groupBy("bucket").agg(F.max(F.struct("fame", (-F.col("row")).alias("row"))).alias("top"))
@@ -197,12 +199,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         near = stored(_compared(pairs, sets), "compared")
         found = near.where(F.col("similarity") >= threshold).select("a", "b")
         links = found if links is None else links.unionAll(found)
-        groups = components(links)
+        groups = merged(groups, links)
         release_shuffles(spark)
 
-        placed = near.join(groups.withColumnRenamed("node", "b"), "b", "left").withColumn("root", F.coalesce("root", "b"))
+        placed = near.join(groups.withColumnRenamed("node", "b"), "b")
         mixed = placed.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("a")
-        mixed = mixed.join(groups.select(F.col("node").alias("a"), F.col("root").alias("centre")), "a", "left").withColumn("centre", F.coalesce("centre", "a"))
+        mixed = mixed.join(groups.select(F.col("node").alias("a"), F.col("root").alias("centre")), "a")
         placed = stored(placed.join(mixed, "a"), "mixed-groups")
         if placed.isEmpty():
             break
@@ -210,12 +212,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         shared = stored(shared.select(F.xxhash64("a", "shingle").alias("bucket"), F.col("b").alias("row"), "root"), "added-shingles")
         several = shared.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low < high")
         shared = stored(shared.join(several.select("bucket", "size"), "bucket"), "next-buckets")
-        buckets = shared.where(F.col("size") > FEW).select("bucket", "row")
-        x, y = (shared.where(F.col("size") <= FEW).alias(name) for name in "xy")
-        few = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.row") < F.col("y.row")) & (F.col("x.root") != F.col("y.root")))
-        direct = few.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).unionAll(_parts_of_centre(placed, threshold)).distinct()
+        buckets = shared.where(F.col("size") > few).select("bucket", "row")
+        x, y = (shared.where(F.col("size") <= few).alias(name) for name in "xy")
+        pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.row") < F.col("y.row")) & (F.col("x.root") != F.col("y.root")))
+        direct = pairs.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).unionAll(_parts_of_centre(placed, threshold)).distinct()
         more = stored(_compared(direct, sets), "compared-directly")
-        links = links.unionAll(more.where(F.col("similarity") >= threshold).select("a", "b"))
+        links = more.where(F.col("similarity") >= threshold).select("a", "b")
+        few *= 2
 
     final = rows.select("row", "doc", "h1", "h2", F.col("set").isNotNull().alias("has")).join(copies, ["h1", "h2"], "left")
     final = final.withColumn("first", F.when(F.col("has"), F.col("first")).otherwise(F.col("row")))
@@ -229,6 +232,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row, that of the smallest id, for each group of near-duplicates."""
     key = free_name(docs, "row")
-    rows = stored_by(docs.withColumn(key, F.monotonically_increasing_id()), key, "numbered-texts")
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-texts")
     kept = near_duplicates(rows, doc_id, text, threshold, key).where("kept").select(key)
     return rows.join(kept, key).select(*(F.col(f"`{c}`") for c in docs.columns))
