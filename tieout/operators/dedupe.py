@@ -159,27 +159,37 @@ def _zero_out_windowed(detail: DataFrame, targets: DataFrame) -> DataFrame:
     return _flag(_with_excess(d))
 
 
-def _zero_out_scanned(detail: DataFrame, group_info: DataFrame, buckets: int | None) -> DataFrame:
-    """Hot groups: the same rule through distributed prefix scans.
+def number_occurrences(detail: DataFrame, buckets: int | None = None) -> DataFrame:
+    """``detail`` with the occurrence number of each amount in its group, in id order.
 
-    ``group_info`` holds (group, raw_detail_sum, target_amount) of the hot
-    groups only; it is small and bounded, so it is broadcast.
+    Reads the ledger alone; a group of any size is split over many tasks.
     """
-    d = join_null_safe(detail, F.broadcast(group_info), GROUP, "left")
-    d = running_sums(
-        d, [*GROUP, "original_amount"], ["record_id"],
+    return running_sums(
+        detail, [*GROUP, "original_amount"], ["record_id"],
         {"occurrence_num": (F.lit(1), "bigint")}, buckets,
     )
+
+
+def walk_duplicates(detail: DataFrame, buckets: int | None = None) -> DataFrame:
+    """``number_occurrences`` with the running sums of positive and negative duplicates."""
     occ, amount = F.col("occurrence_num"), F.col("original_amount")
-    d = running_sums(
-        d, list(GROUP), ["occurrence_num", "record_id"],
+    return running_sums(
+        number_occurrences(detail, buckets), list(GROUP), ["occurrence_num", "record_id"],
         {
             "pos_dup_running": (_positive_duplicate(occ, amount), MONEY_SUM),
             "neg_dup_running": (_negative_duplicate(occ, amount), MONEY_SUM),
         },
         buckets,
     )
-    return _flag(_with_excess(d))
+
+
+def _zero_out_scanned(detail: DataFrame, group_info: DataFrame, buckets: int | None) -> DataFrame:
+    """Hot groups: the same rule through distributed prefix scans.
+
+    ``group_info`` holds (group, raw_detail_sum, target_amount) of the hot groups only.
+    """
+    d = join_null_safe(detail, group_info, GROUP, "left")
+    return _flag(_with_excess(walk_duplicates(d, buckets)))
 
 
 def _hot_groups(detail: DataFrame, hot_group_rows: int) -> DataFrame | None:

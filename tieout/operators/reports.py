@@ -155,14 +155,20 @@ def top_open_differences(open_diffs: DataFrame, k: int = 12) -> DataFrame:
     )
 
 
+def rows_in_cycle() -> list[Column]:
+    """The order of a cycle's export rows: RED first, then by account.
+
+    Ties (a key with two summary rows) are broken by the summary amounts so
+    positions do not depend on task scheduling.
+    """
+    return [F.col("status").desc_nulls_last(), F.col("account_id").asc_nulls_first()] + [
+        F.col(c).asc_nulls_first() for c in EXPORT_TIE_BREAK]
+
+
 def export_order(export: DataFrame) -> DataFrame:
-    """Export rows with their position in the cycle: RED first, then by account."""
+    """Export rows with their position in the cycle."""
     cols = export.columns
-    # Ties (a key with two summary rows) are broken by the summary amounts so
-    # positions do not depend on task scheduling.
-    order = [F.col("status").desc_nulls_last(), F.col("account_id").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in EXPORT_TIE_BREAK]
-    ranked = running_sums(export, ["batch_id"], order, {"position": (F.lit(1), "bigint")})
+    ranked = running_sums(export, ["batch_id"], rows_in_cycle(), {"position": (F.lit(1), "bigint")})
     return ranked.select(*cols, "position").orderBy("batch_id", "position")
 
 

@@ -173,7 +173,7 @@ def group_excess(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def occurrence_number(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Occurrence number of each charge amount within its account-cycle."""
-    z = _zeroed_for(spark, raw_dir, CHARGE)
+    z = dedupe.number_occurrences(dedupe.stacked_detail(_staged(spark, raw_dir), (CHARGE,)))
     return z.select(
         F.col("record_id").alias("charge_id"), "account_id", "batch_id",
         F.col("original_amount").alias("charge_amount"), "occurrence_num",
@@ -182,7 +182,7 @@ def occurrence_number(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def positive_duplicate_running(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Running sum of positive duplicate charge amounts in zero-out order."""
-    z = _zeroed_for(spark, raw_dir, CHARGE)
+    z = dedupe.walk_duplicates(dedupe.stacked_detail(_staged(spark, raw_dir), (CHARGE,)))
     return z.select(
         F.col("record_id").alias("charge_id"), "account_id", "batch_id",
         F.col("original_amount").alias("charge_amount"), "occurrence_num", "pos_dup_running",
@@ -191,7 +191,7 @@ def positive_duplicate_running(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def negative_duplicate_running(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Running sum of negative duplicate adjustment amounts in zero-out order."""
-    z = _zeroed_for(spark, raw_dir, ADJUSTMENT)
+    z = dedupe.walk_duplicates(dedupe.stacked_detail(_staged(spark, raw_dir), (ADJUSTMENT,)))
     return z.select(
         F.col("record_id").alias("adjustment_id"), "account_id", "batch_id",
         F.col("original_amount").alias("adjustment_amt"), "occurrence_num", "neg_dup_running",
