@@ -108,11 +108,25 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n
 
 
 def _best(met: DataFrame) -> DataFrame:
-    """Of matches that overlap, the one with the largest share, then the longest, then the first."""
-    by_start = Window.partitionBy("row").orderBy("first_word", "notice")
+    """Matches that don't overlap: taken by largest share, then the longest, then the first, unless
+    they overlap one that was taken before.
+
+    Each run of overlapping matches has a string of bytes, one for each of its words: 0 is free, 2 is the
+    first word of a match taken, 1 another."""
+    same = met.groupBy("row", "first_word", "n_words").agg(
+        F.min(F.struct((-F.col("contained")).alias("lacks"), "notice", "license")).alias("best"), F.first("doc").alias("doc"), F.first("found").alias("found"))
+    by_start = Window.partitionBy("row").orderBy("first_word", "n_words")
     end = F.col("first_word") + F.col("n_words")
     reach = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    met = met.withColumn("new", F.when(F.col("first_word") < reach, 0).otherwise(1))
-    met = met.withColumn("run", F.sum("new").over(by_start))
-    rank = Window.partitionBy("row", "run").orderBy(F.desc("contained"), F.desc("n_words"), "first_word", "notice")
-    return met.withColumn("rank", F.row_number().over(rank)).where("rank = 1")
+    same = same.withColumn("new", F.when(F.col("first_word") < reach, 0).otherwise(1)).withColumn("run", F.sum("new").over(by_start))
+    match = F.struct("best.lacks", (-F.col("n_words")).alias("short"), "first_word", "n_words", "best.license", "found")
+    runs = same.groupBy("row", "run").agg(F.first("doc").alias("doc"), F.min("first_word").alias("start"), F.max(end).alias("end"), F.sort_array(F.collect_list(match)).alias("matches"))
+
+    of = lambda digit, n: F.repeat(F.lit(digit), n).cast("binary")
+    mark = lambda m: F.concat(F.lit("2").cast("binary"), of("1", m["n_words"] - 1))
+    place = lambda m: m["first_word"] - F.col("start") + 1
+    free = lambda words, m: F.substring(words, place(m), m["n_words"]) == of("0", m["n_words"])
+    words = F.aggregate("matches", of("0", F.col("end") - F.col("start")), lambda w, m: F.when(free(w, m), F.overlay(w, mark(m), place(m))).otherwise(w))
+    whole = lambda m: (F.substring("words", place(m), m["n_words"]) == mark(m)) & (F.substring("words", place(m) + m["n_words"], F.lit(1)) != of("1", F.lit(1)))
+    taken = runs.withColumn("words", words).select("doc", F.explode(F.filter("matches", whole)).alias("match"))
+    return taken.select("doc", "match.license", "match.first_word", "match.n_words", (-F.col("match.lacks")).alias("contained"), "match.found")
