@@ -4,13 +4,11 @@ A notice and a text are compared as sets of three-word shingles. A window of the
 text, as long as the notice, matches if it holds ``CONTAINED`` of the notice's
 shingles.
 
-Most of a corpus is ruled out first, without loss: of each notice a few long words
+Most of a corpus is ruled out first, without loss: of each notice a few rare words
 are *anchors*, chosen until so many shingles hold one that a window without any can't
-reach ``CONTAINED``. So only overlapping windows around an anchor are looked at. Their
-MinHash bands retrieve the notices, and exact containment decides. A window with 80 %
-of a notice's shingles has a Jaccard similarity of at least 0.66 with it, and shares one
-of ``BANDS`` bands of two hashes with a probability of 1 - (1 - 0.66**2)**12 > 0.998;
-an exact copy always does.
+reach ``CONTAINED``. Texts with an anchor look up each of their shingles among the
+notices'. Notices of which a text has too few shingles are dropped; for the others,
+the shingles in each window are counted exactly.
 
 Everything is Spark's own expressions and joins. The notices are a bounded table, as is
 their join's broadcast side.
@@ -29,23 +27,100 @@ from pyspark.sql import functions as F
 
 from tieout.llm.tables import stored
 
-#: Usual notices, by SPDX identifier.
-NOTICES = (
+#: Names of licenses as notices give them, by SPDX identifier.
+NAMES = {
+    "MIT": ("MIT License", "MIT Licence", "Expat License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache Software License 2.0"),
+    "Apache-1.1": ("Apache Software License, Version 1.1",),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GNU GPLv3", "GPLv3 license", "GPL-3.0 license"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GNU GPLv2", "GPLv2 license", "GPL-2.0 license"),
+    "GPL": ("GNU General Public License", "GNU GPL", "GPL license"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "GNU LGPL v3", "GNU LGPLv3", "LGPLv3 license"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "GNU LGPL v2.1", "GNU LGPLv2.1", "LGPLv2.1 license"),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
+    "LGPL": ("GNU Lesser General Public License", "GNU LGPL", "LGPL license"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "GNU AGPL v3", "GNU AGPLv3", "AGPLv3 license"),
+    "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL license"),
+    "GFDL": ("GNU Free Documentation License",),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1", "Mozilla Public License 1.1"),
+    "BSD": ("BSD License", "BSD-style license"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "Revised BSD License"),
+    "ISC": ("ISC License",),
+    "Zlib": ("zlib License", "zlib/libpng License"),
+    "Unlicense": ("Unlicense",),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0"),
+    "EPL-1.0": ("Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, version 1.0"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0", "Boost Software License"),
+    "CDDL-1.0": ("Common Development and Distribution License",),
+    "EUPL-1.2": ("European Union Public Licence", "EUPL, Version 1.2", "EUPL v1.2"),
+    "OFL-1.1": ("SIL Open Font License, Version 1.1", "SIL Open Font License 1.1", "SIL Open Font License"),
+    "Artistic-2.0": ("Artistic License 2.0", "Artistic License, Version 2.0"),
+    "PostgreSQL": ("PostgreSQL License",),
+    "MS-PL": ("Microsoft Public License",),
+    "WTFPL": ("WTFPL",),
+    "CC0-1.0": ("CC0 license",),
+}
+#: Identifiers in tags, besides those of ``NAMES`` and Creative Commons.
+TAGS = {"GPL-3.0-only": "GPL-3.0", "GPL-3.0-or-later": "GPL-3.0", "GPL-2.0-only": "GPL-2.0", "GPL-2.0-or-later": "GPL-2.0", "LGPL-3.0-only": "LGPL-3.0", "LGPL-3.0-or-later": "LGPL-3.0", "LGPL-2.1-only": "LGPL-2.1", "LGPL-2.1-or-later": "LGPL-2.1", "AGPL-3.0-only": "AGPL-3.0", "AGPL-3.0-or-later": "AGPL-3.0", "0BSD": "0BSD", "MIT-0": "MIT-0"}
+GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+#: Standard headers and passages by which a license's own text is known.
+PASSAGES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("GPL-3.0", GNU.format("General Public License", "3")),
+    ("GPL-2.0", GNU.format("General Public License", "2")),
+    ("LGPL-3.0", GNU.format("Lesser General Public License", "3")),
+    ("LGPL-2.1", GNU.format("Lesser General Public License", "2.1")),
+    ("AGPL-3.0", GNU.format("Affero General Public License", "3")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("PostgreSQL", "Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and without a written agreement is hereby granted"),
+    ("WTFPL", "Do What The Fuck You Want To Public License"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+)
+
+
+def _creative_commons() -> list[tuple[str, str]]:
+    parts = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    out = []
+    for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        name = "-".join(parts[c] for c in code.split("-"))
+        for version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
+            texts = [f"Licensed under CC {code} {version}", f"CC {code} {version}", f"Creative Commons {name} {version}", f"creativecommons.org/licenses/{code}/{version}"]
+            if "ND" in code and version < "4":
+                texts.append(f"Creative Commons {name.replace('Derivatives', 'Derivs')} {version}")
+            out += [(f"CC-{code}-{version}", text) for text in texts]
+    return out
+
+
+#: Usual notices, by SPDX identifier; a name counts after "under the" and "terms of the", an identifier in its tag.
+NOTICES = (
+    *PASSAGES, *_creative_commons(),
+    *((key, f"{before} the {name}") for key, names in NAMES.items() for name in names for before in ("under", "terms of")),
+    *((key, f"SPDX-License-Identifier: {tag}") for tag, key in ({k: k for k in NAMES} | TAGS | {k: k for k, _ in _creative_commons()}).items()),
 )
 WORD = r"[\p{L}\p{N}]+"
-SHINGLE, CONTAINED, BANDS = 3, 0.8, 12
+SHINGLE, CONTAINED = 3, 0.8
+#: Words of notices that are frequent in any text; they are anchors only if nothing else is left.
+FREQUENT = frozenset("a above all and any appear are as at be by copy covered damages distribute express for form free from general granted has held hereby in international is its later may mit modify no not obtaining of option or organization person products public provided published purpose released rights source specific subject terms that the this to under universal use used version want will with without work written you".split())
 
 
 def _words(text: str) -> list[str]:
@@ -58,7 +133,7 @@ def anchors(notices: tuple[tuple[str, str], ...]) -> tuple[str, ...]:
     for _, text in notices:
         words = _words(text)
         shingles = {tuple(words[i: i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)}
-        for word in sorted(set(words), key=lambda w: (w not in chosen, -len(w), w)):
+        for word in sorted(set(words), key=lambda w: (w in FREQUENT, w not in chosen, -len(w), w)):
             if sum(bool(chosen & set(s)) for s in shingles) > (1 - CONTAINED) * len(shingles) + 1e-9:
                 break
             chosen.add(word)
@@ -67,44 +142,34 @@ def anchors(notices: tuple[tuple[str, str], ...]) -> tuple[str, ...]:
 
 def _shingles(words):
     size = F.greatest(F.size(words) - SHINGLE + 1, F.lit(0))
-    return F.array_distinct(F.transform(F.slice(words, 1, size), lambda w, i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE)))))
-
-
-def _bands(shingles):
-    least = lambda seed: F.array_min(F.transform(shingles, lambda x: F.xxhash64(x, F.lit(seed))))
-    return F.array(*(F.xxhash64(F.lit(b), least(2 * b), least(2 * b + 1)) for b in range(BANDS)))
+    return F.transform(F.slice(words, 1, size), lambda w, i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE))))
 
 
 def _templates(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
     rows = [(k, name, _words(text)) for k, (name, text) in enumerate(notices) if len(_words(text)) >= SHINGLE]
     table = spark.createDataFrame(rows, "notice int, license string, words array<string>")
-    table = table.select("notice", "license", F.size("words").alias("n_words"), _shingles(F.col("words")).alias("wanted"))
-    return table.withColumn("band", F.explode(_bands(F.col("wanted"))))
+    table = table.select("notice", "license", F.size("words").alias("n_words"), F.array_distinct(_shingles(F.col("words"))).alias("wanted"))
+    return table.select("notice", "license", "n_words", F.size("wanted").alias("wanted"), F.explode("wanted").alias("shingle"))
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """One row for each notice found: ``doc_id``, ``license``, ``first_word`` (from 0), ``n_words``,
     ``contained`` (the share of its shingles there) and ``found``, the words."""
-    spark, known = docs.sparkSession, anchors(notices)
-    lengths = sorted({len(_words(t)) for _, t in notices if len(_words(t)) >= SHINGLE})
-    t, pattern = F.lower(F.col(f"`{text}`")), r"(?<![\p{L}\p{N}])(?:" + "|".join(known) + r")(?![\p{L}\p{N}])"
+    t, pattern = F.lower(F.col(f"`{text}`")), r"(?<![\p{L}\p{N}])(?:" + "|".join(anchors(notices)) + r")(?![\p{L}\p{N}])"
     held = docs.select(F.col(f"`{doc_id}`").alias("doc"), t.alias("t")).where(F.rlike("t", F.lit(pattern)))
-    held = held.select(F.monotonically_increasing_id().alias("row"), "doc", F.regexp_extract_all("t", F.lit(WORD), F.lit(0)).alias("words"))
-    place = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*known), i)), lambda i: i.isNotNull())
-    held = held.select("row", "doc", "words", F.explode(place).alias("anchor"))
-    # the words around an anchor are all that its windows need
-    reach = lengths[-1] if lengths else 1
-    start = F.greatest(F.col("anchor") - reach + 1, F.lit(0))
-    held = stored(held.select("row", "doc", start.alias("offset"), (F.col("anchor") - start).alias("anchor"), F.slice("words", start + 1, F.lit(2 * reach - 1)).alias("words")), "license-anchors")
-    offsets = F.array(*(F.struct(F.lit(n).alias("n"), F.lit(k).alias("back")) for n in lengths for k in range(n)))
-    spot = held.withColumn("spot", F.explode(offsets)).withColumn("first", F.col("anchor") - F.col("spot.back"))
-    spot = spot.where((F.col("first") >= 0) & (F.col("first") + F.col("spot.n") <= F.size("words")))
-    windows = spot.select("row", "doc", (F.col("offset") + F.col("first")).alias("first_word"), F.col("spot.n").alias("n_words"), F.slice("words", F.col("first") + 1, F.col("spot.n")).alias("found")).dropDuplicates(["row", "first_word", "n_words"])
-    windows = windows.withColumn("shingles", _shingles(F.col("found"))).withColumn("band", F.explode(_bands(F.col("shingles"))))
-    met = windows.join(F.broadcast(_templates(spark, notices)), ["band", "n_words"])
-    share = F.size(F.array_intersect("wanted", "shingles")) / F.size("wanted")
-    met = met.withColumn("contained", share).where(F.col("contained") >= CONTAINED - 1e-9).dropDuplicates(["row", "first_word", "notice"])
-    return _best(met).select(F.col("doc").alias(doc_id), "license", F.col("first_word").cast("long").alias("first_word"), F.col("n_words").cast("long").alias("n_words"), "contained", F.array_join("found", " ").alias("found"))
+    held = stored(held.select(F.monotonically_increasing_id().alias("row"), "doc", F.regexp_extract_all("t", F.lit(WORD), F.lit(0)).alias("words")), "license-texts")
+    hits = held.select("row", F.size("words").alias("size"), _shingles(F.col("words")).alias("shingles")).select("row", "size", F.posexplode("shingles").alias("at", "shingle"))
+    hits = stored(hits.join(F.broadcast(_templates(docs.sparkSession, notices)), "shingle"), "license-shingles")
+    enough = lambda n: n >= F.col("wanted") * CONTAINED - 1e-9
+    likely = hits.groupBy("row", "notice", "wanted").agg(F.count_distinct("shingle").alias("n")).where(enough(F.col("n")))
+    # the windows that hold a shingle
+    low, high = F.greatest(F.col("at") - F.col("n_words") + SHINGLE, F.lit(0)), F.least(F.col("at"), F.col("size") - F.col("n_words"))
+    windows = hits.join(likely.select("row", "notice"), ["row", "notice"]).where(low <= high).withColumn("first_word", F.explode(F.sequence(low, high)))
+    met = windows.groupBy("row", "first_word", "notice", "license", "n_words", "wanted").agg(F.count_distinct("shingle").alias("n")).where(enough(F.col("n")))
+    best = _best(met.withColumn("contained", F.col("n") / F.col("wanted"))).groupBy("row").agg(F.collect_list("match").alias("matches"))
+    found = lambda m: F.array_join(F.slice("words", m["first_word"] + 1, m["n_words"]), " ")
+    best = held.join(best, "row").select("doc", F.explode(F.transform("matches", lambda m: F.struct(m.alias("match"), found(m).alias("found")))).alias("x"))
+    return best.select(F.col("doc").alias(doc_id), "x.match.license", F.col("x.match.first_word").cast("long").alias("first_word"), F.col("x.match.n_words").cast("long").alias("n_words"), (-F.col("x.match.lacks")).alias("contained"), "x.found")
 
 
 def _best(met: DataFrame) -> DataFrame:
@@ -114,13 +179,13 @@ def _best(met: DataFrame) -> DataFrame:
     Each run of overlapping matches has a string of bytes, one for each of its words: 0 is free, 2 is the
     first word of a match taken, 1 another."""
     same = met.groupBy("row", "first_word", "n_words").agg(
-        F.min(F.struct((-F.col("contained")).alias("lacks"), "notice", "license")).alias("best"), F.first("doc").alias("doc"), F.first("found").alias("found"))
+        F.min(F.struct((-F.col("contained")).alias("lacks"), "notice", "license")).alias("best"))
     by_start = Window.partitionBy("row").orderBy("first_word", "n_words")
     end = F.col("first_word") + F.col("n_words")
     reach = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     same = same.withColumn("new", F.when(F.col("first_word") < reach, 0).otherwise(1)).withColumn("run", F.sum("new").over(by_start))
-    match = F.struct("best.lacks", (-F.col("n_words")).alias("short"), "first_word", "n_words", "best.license", "found")
-    runs = same.groupBy("row", "run").agg(F.first("doc").alias("doc"), F.min("first_word").alias("start"), F.max(end).alias("end"), F.sort_array(F.collect_list(match)).alias("matches"))
+    match = F.struct("best.lacks", (-F.col("n_words")).alias("short"), "first_word", "n_words", "best.license")
+    runs = same.groupBy("row", "run").agg(F.min("first_word").alias("start"), F.max(end).alias("end"), F.sort_array(F.collect_list(match)).alias("matches"))
 
     of = lambda digit, n: F.repeat(F.lit(digit), n).cast("binary")
     mark = lambda m: F.concat(F.lit("2").cast("binary"), of("1", m["n_words"] - 1))
@@ -128,5 +193,4 @@ def _best(met: DataFrame) -> DataFrame:
     free = lambda words, m: F.substring(words, place(m), m["n_words"]) == of("0", m["n_words"])
     words = F.aggregate("matches", of("0", F.col("end") - F.col("start")), lambda w, m: F.when(free(w, m), F.overlay(w, mark(m), place(m))).otherwise(w))
     whole = lambda m: (F.substring("words", place(m), m["n_words"]) == mark(m)) & (F.substring("words", place(m) + m["n_words"], F.lit(1)) != of("1", F.lit(1)))
-    taken = runs.withColumn("words", words).select("doc", F.explode(F.filter("matches", whole)).alias("match"))
-    return taken.select("doc", "match.license", "match.first_word", "match.n_words", (-F.col("match.lacks")).alias("contained"), "match.found")
+    return runs.withColumn("words", words).select("row", F.explode(F.filter("matches", whole)).alias("match"))
