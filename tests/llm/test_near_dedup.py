@@ -45,3 +45,16 @@ def test_no_link_is_lost_in_a_large_group_of_copies(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(docs).collect()}
     assert [got[k] for k in range(len(texts))] == want
+
+
+def test_a_line_repeated_many_times_hides_no_link(spark):
+    """Pairs of invented texts, of which one repeats a line that the other has once or not at all."""
+    rng = random.Random(12)
+    new = lambda n: " ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(n))
+    texts = []
+    for k in range(60):
+        text, line = new(120), " " + new(20)
+        texts += [text + line * 100, text + line * (k % 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {k: k - k % 2 for k in range(120)}

@@ -1,10 +1,10 @@
 """Near-duplicate texts by ProbMinHash.
 
-A text is a weighted set of its five-word shingles; a shingle that occurs n times
-weighs 1 + ln n. Each shingle sends arrivals of a Poisson process with its weight
-as rate to random registers, and a register keeps the shingle that arrived first.
-Two texts agree in a register with a probability that is the probability Jaccard
-similarity of their sets. A shingle stops once its next arrival is later than every
+A text is a set of its five-word shingles. Each shingle sends arrivals of a Poisson
+process with its weight as rate to random registers, and a register keeps the shingle
+that arrived first. All weigh the same, however often a text repeats them, as in the
+similarity that decides: two texts agree in a register with a probability that is the
+Jaccard similarity of their sets. A shingle stops once its next arrival is later than every
 register's, so most send one or two.
 
 1. Texts with the same words are one text from here on.
@@ -71,8 +71,8 @@ def prob_minhash(keys: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: in
     return winner.reshape(n, registers)
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Key, count and text of each distinct shingle, and two hashes of each text's words."""
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key and text of each distinct shingle, and two hashes of each text's words."""
     data, at = B.text_bytes(pa.chunked_array([pc.utf8_lower(texts)]))
     starts, ends, first = hashing.words(data, at, IN_WORD)
     wordless = (np.diff(first) == 0) & (np.diff(at) > 0)
@@ -92,8 +92,7 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     keys, owner = keys[order], owner[order]
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
-    begin = np.flatnonzero(new)
-    return keys[begin], np.diff(np.append(begin, len(keys))), owner[begin], np.stack([whole, second])
+    return keys[new], owner[new], np.stack([whole, second])
 
 
 def _signatures(docs: DataFrame, doc_id: str, text: str, key: str | None) -> DataFrame:
@@ -104,8 +103,8 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, key: str | None) -> Dat
             for k in range(0, batch.num_rows, CHUNK):
                 part = batch.slice(k, CHUNK)
                 n = part.num_rows
-                keys, times, owner, whole = _shingles(part.column(1))
-                winner = prob_minhash(keys, 1 + np.log(times), owner, n, BANDS * ROWS)
+                keys, owner, whole = _shingles(part.column(1))
+                winner = prob_minhash(keys, np.ones(len(keys)), owner, n, BANDS * ROWS)
                 bands = np.zeros((n, BANDS), np.uint64)
                 for r in range(ROWS):
                     bands = hashing.mix(bands * np.uint64(31) + winner[:, r::ROWS] + np.arange(BANDS, dtype=np.uint64))
