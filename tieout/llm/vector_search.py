@@ -7,8 +7,12 @@ visits the neighbouring buckets, in order of the chance that a near vector was c
 into them, which falls with the squared distance to the steps' edges. What all tables
 find is merged and ranked by exact inner products in double precision.
 
-A bucket of any size is split into shards of ``SHARD`` vectors and a query visits all of
-them, each in its own task, so many copies of one vector don't burden one machine.
+Vectors are scaled and hashed in ranges of norms, so a few long ones don't press all others
+into one bucket. A query that finds fewer than it asks for is compared with every vector.
+
+The vectors of a bucket and the queries that visit it are both split into parts of about
+``SHARD``, and each pair of parts is a task, so neither many copies of one vector nor many
+queries burden one machine.
 
 ``PROBES`` suit vectors with hardly any structure, which need wide search; recall on such
 is above 0.9. With clustered vectors, fewer probes and more projections do.
@@ -34,6 +38,7 @@ from tieout.llm.tables import stored
 TABLES, PROJECTIONS, STEP, PROBES = 4, 4, 2.0, 12
 SHARD = 20_000
 TIE = 1e-9
+RANGE = 1024**PROJECTIONS * TABLES  # bucket numbers of one range of norms
 PACKED = "bucket long, n long, ids binary, vectors binary"
 
 
@@ -43,11 +48,11 @@ def _family(size: int) -> tuple[np.ndarray, np.ndarray]:
     return rng.normal(size=(size + 1, TABLES * PROJECTIONS)), rng.uniform(0, STEP, TABLES * PROJECTIONS)
 
 
-def _places(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
-    """Each projection of each vector, in steps: [vector, table, projection]."""
+def _places(vectors: np.ndarray, longest: np.ndarray | None = None) -> np.ndarray:
+    """Each projection of each vector, in steps: [vector, table, projection]. Queries have no ``longest``."""
     norms = np.linalg.norm(vectors, axis=1)
-    scaled = vectors / (norms[:, None] if query else longest)
-    filled = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2))
+    scaled = vectors / (norms if longest is None else longest)[:, None]
+    filled = np.zeros(len(vectors)) if longest is None else np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2))
     lines, shift = _family(vectors.shape[1])
     return ((np.column_stack([scaled, filled]) @ lines + shift) / STEP).reshape(-1, TABLES, PROJECTIONS)
 
@@ -73,20 +78,28 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
-def usable(vectors: DataFrame, vec_id: str, vector: str) -> tuple[DataFrame, int, float]:
-    """``id`` and ``vector`` of the vectors that take part, their length and their largest norm."""
+def usable(vectors: DataFrame, vec_id: str, vector: str) -> tuple[DataFrame, int]:
+    """``id`` and ``vector`` of the vectors that take part, and their length."""
     rows = vectors.select(F.col(f"`{vec_id}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("vector")).where("id is not null")
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     rows = rows.where((F.size("vector") > 0) & ~F.exists("vector", bad) & F.exists("vector", lambda x: x != 0))
+    size = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    return (rows.where(F.size("vector") == size["size"]), size["size"]) if size else (rows, 1)
+
+
+def _longest(rows: DataFrame) -> np.ndarray:
+    """The largest norm of each range of norms; a range spans a factor of two."""
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    size = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.max(norm).alias("norm")).orderBy(F.desc("n"), "size").first()
-    return (rows.where(F.size("vector") == size["size"]), size["size"], size["norm"]) if size else (rows, 1, 1.0)
+    tops = rows.select(norm.alias("norm")).groupBy(F.round(F.log2("norm"))).agg(F.max("norm").alias("norm")).collect()  # bounded by the exponents of a double
+    return np.array(sorted(r["norm"] for r in tops) or [1.0])
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest found for each row of
     ``queries`` among all ``vectors`` with another id."""
-    rows, size, longest = usable(vectors, vec_id, vector)
+    rows, size = usable(vectors, vec_id, vector)
+    longest = _longest(rows)
+    ranges = np.arange(len(longest)) * RANGE
     asked = usable(queries, vec_id, vector)[0].where(F.size("vector") == size)
 
     def packed(query: bool):
@@ -95,8 +108,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
                 ids, data = batch.column(0).to_numpy(), _matrix(batch.column(1), size)
                 if not len(ids):
                     continue
-                places = _places(data, longest, query)
-                buckets = probes(places).reshape(len(ids), -1) if query else _buckets(np.floor(places))
+                if query:
+                    buckets = (probes(_places(data))[..., None] + ranges).reshape(len(ids), -1)
+                else:
+                    own = np.minimum(np.searchsorted(longest, np.linalg.norm(data, axis=1) * (1 - 1e-12)), len(longest) - 1)
+                    buckets = _buckets(np.floor(_places(data, longest[own]))) + ranges[own, None]
                 flat, owner = buckets.reshape(-1), np.repeat(np.arange(len(ids)), buckets.shape[1])
                 order = np.argsort(flat, kind="stable")
                 for part in np.split(order, np.flatnonzero(np.diff(flat[order])) + 1):
@@ -108,9 +124,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     index = stored(rows.mapInArrow(packed(False), PACKED), "vector-index")
     visits = stored(asked.mapInArrow(packed(True), PACKED), "vector-probes")
     shards = stored(index.groupBy("bucket").agg(F.ceil(F.sum("n") / SHARD).alias("shards")), "vector-shards")
-    index = index.join(shards, "bucket").withColumn("shard", F.pmod(F.xxhash64("ids"), F.col("shards"))).drop("shards")
-    every = shards.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard"))
-    visits = visits.join(every, "bucket")
+
+    def whole(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64()), "ids": [batch.column(0).to_numpy().tobytes()], "vectors": [_matrix(batch.column(1), size).tobytes()]})
 
     def unpack(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return (np.frombuffer(b"".join(part["ids"].to_pylist()), np.int64), np.frombuffer(b"".join(part["vectors"].to_pylist()), np.float64).reshape(-1, size))
@@ -131,7 +149,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
         q, v, s = (np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         return pa.table({"query_id": q, "vec_id": v, "score": s})
 
-    found = index.groupBy("bucket", "shard").cogroup(visits.groupBy("bucket", "shard")).applyInArrow(rank, "query_id long, vec_id long, score double")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    def search(visits: DataFrame) -> DataFrame:
+        """Each part of a bucket's vectors meets each part of its queries in a task of its own."""
+        parts = visits.groupBy("bucket").agg(F.ceil(F.sum("n") / SHARD).alias("parts")).join(shards, "bucket")
+        parts = stored(parts, "vector-parts")
+        split = lambda df, own, other, a, b: df.join(parts, "bucket").select(
+            "bucket", "ids", "vectors", F.pmod(F.xxhash64("ids"), F.col(own)).alias(a), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(b))
+        here, asking = split(index, "shards", "parts", "shard", "part"), split(visits, "parts", "shards", "part", "shard")
+        key = ("bucket", "shard", "part")
+        return here.select(*key, "ids", "vectors").groupBy(*key).cogroup(asking.select(*key, "ids", "vectors").groupBy(*key)).applyInArrow(rank, "query_id long, vec_id long, score double")
+
+    found = stored(search(visits).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "vector-found")
+    # queries with too few visit every bucket of one table, which holds each vector once
+    served = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
+    rest = stored(asked.join(served, "id", "left_anti").select("id", "vector").mapInArrow(whole, "n long, ids binary, vectors binary"), "vector-rest")
+    if not rest.isEmpty():
+        more = search(rest.crossJoin(shards.where(F.col("bucket") % TABLES == 0).select("bucket")))
+        found = found.unionAll(more).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
