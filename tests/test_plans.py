@@ -22,7 +22,10 @@ def test_no_python_udf_and_no_cartesian(spark, sf_small, job):
 
 def test_drill_down_filter_reaches_the_scan(spark, sf_small):
     text = plan_text(jobs.account_verdict(spark, sf_small, "ACCT-0000000001", "B0012"))
-    assert "PushedFilters: [IsNotNull(account_id), IsNotNull(batch_id), EqualTo(account_id,ACCT-0000000001)" in text
+    pushed = [line.split("PushedFilters: ")[1] for line in text.splitlines() if "PushedFilters: " in line]
+    assert pushed
+    for filters in pushed:
+        assert "EqualTo(account_id,ACCT-0000000001)" in filters and "EqualTo(batch_id,B0012)" in filters
 
 
 def test_zero_out_shuffles_the_ledgers_once(spark, sf_small):

@@ -4,13 +4,16 @@ the window route and the distributed-scan route used for large groups."""
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import ledger_frame, money
+from tests.builders import Case, build, ledger_frame, money
+from tieout.config import CHARGE
 from tieout.operators.dedupe import zero_out
+from tieout.operators.reconcile import group_excess
 
 # (amounts in id order, target, zeroed positions (1-based), duplicate positions)
 CASES = {
@@ -167,3 +170,21 @@ def test_input_order_and_partitioning_do_not_matter(spark):
     base = zero_out(detail, targets, hot_group_rows=None)
     shuffled = zero_out(detail.repartition(7).orderBy(F.rand(3)), targets.repartition(3), hot_group_rows=None)
     assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+
+
+def test_rows_without_account_have_no_target(spark):
+    """Whatever the summaries hold for a NULL account, on both routes."""
+    detail, _ = ledger_frame(spark, {"x": ([10, 10, 10], "absent")})
+    detail = detail.withColumn("account_id", F.lit(None).cast("string"))
+    targets = spark.createDataFrame([("charge", None, "B0001", Decimal(20))], "check_name string, account_id string, batch_id string, target_amount decimal(12,2)")
+    for limit in (None, 1):
+        rows = zero_out(detail, targets, hot_group_rows=limit, buckets=2).collect()
+        assert sorted(r["is_zeroed"] for r in rows) == [False, True, True] and all(r["target_amount"] is None for r in rows)
+
+
+def test_excess_of_rows_without_account(spark):
+    staged = build(spark, [Case("ACCT-1", charges=[10, 5], cust_charge=1), Case("ACCT-2", cust_charge=2)])
+    alone = {t: staged.table(t).withColumn("account_id", F.lit(None).cast("string")) for t in ("utility_charges", "cust_charges")}
+    alone["utility_charges"] = alone["utility_charges"].where("charge_amount < 20")
+    rows = group_excess(replace(staged, **alone), CHARGE).collect()
+    assert [(r["target_amount"], r["raw_detail_sum"], r["excess_amount"]) for r in rows] == [(None, 15, 15)] * 2

@@ -1,6 +1,7 @@
 """Command line for scheduled runs (``spark-submit -m tieout ...`` or ``python -m tieout``).
 
     python -m tieout refresh RAW_DIR OUT_DIR
+    python -m tieout repair RAW_DIR OUT_DIR
     python -m tieout export RAW_DIR OUT_DIR
     python -m tieout stream LANDING_DIR ACCOUNTS_PARQUET OUT_DIR CHECKPOINT_DIR [--every "5 minutes"]
 """
@@ -19,6 +20,9 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh", help="reconcile all feeds and publish marts if every rule passes")
     r.add_argument("raw_dir")
     r.add_argument("out_dir")
+    q = sub.add_parser("repair", help="set faulty rows aside, then refresh from the rest")
+    q.add_argument("raw_dir")
+    q.add_argument("out_dir")
     e = sub.add_parser("export", help="write one sorted CSV export per cycle")
     e.add_argument("raw_dir")
     e.add_argument("out_dir")
@@ -38,6 +42,13 @@ def main(argv: list[str] | None = None) -> int:
         failed = [row["rule_name"] for row in report if row["status"] == "fail"]
         print(f"{len(report) - len(failed)} rules passed, {len(failed)} failed" + (": " + ", ".join(failed) if failed else ""))
         return 1 if failed else 0
+    if args.command == "repair":
+        from tieout.plans.refresh import repair_refresh
+
+        for row in repair_refresh(spark, args.raw_dir, args.out_dir).groupBy("table_name", "reason").count().sort("table_name", "reason").collect():
+            print(row["table_name"], row["reason"], row["count"])
+        report = spark.read.parquet(f"{args.out_dir}/quality_report")
+        return 1 if report.where("status = 'fail'").count() else 0
     if args.command == "export":
         from tieout.plans.io_jobs import export_csv
 

@@ -242,8 +242,8 @@ def zero_out(
     raw_sums = join_null_safe(detail, hot, GROUP, "left_semi").groupBy(*GROUP).agg(
         F.sum("original_amount").cast(MONEY_SUM).alias("raw_detail_sum")
     )
-    hot_targets = join_null_safe(targets, hot, GROUP, "left_semi")
-    group_info = join_null_safe(raw_sums, hot_targets, GROUP, "left")
+    # A group without an account has no target, whatever the summaries hold.
+    group_info = raw_sums.join(targets, list(GROUP), "left")
 
     windowed = _zero_out_windowed(ordinary, targets).select(*out_cols)
     scanned = _zero_out_scanned(heavy, group_info, buckets).select(*out_cols)

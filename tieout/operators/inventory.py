@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.config import BATCH_FORMAT
+from tieout.config import BATCH_FORMAT, KEY
 from tieout.functions.columns import cents_to_money, id_number, id_prefix
 from tieout.schemas import FEEDS, id_column
 from tieout.operators.joins import union_all
@@ -29,6 +29,18 @@ def column_counts(feeds: Feeds) -> DataFrame:
     ])
 
 
+def hot_group_sizes(detail: DataFrame, limit: int) -> DataFrame:
+    """Account-cycles with more than ``limit`` rows in a ledger, and the ledger's rows in the cycle.
+
+    ``detail`` holds the stacked ledgers.  Rows without an account are one group per ledger
+    and cycle.
+    """
+    sizes = detail.groupBy("check_name", *KEY).agg(F.count(F.lit(1)).alias("ledger_rows"))
+    cycles = sizes.groupBy("check_name", "batch_id").agg(F.sum("ledger_rows").alias("cycle_rows"))
+    return sizes.where(F.col("ledger_rows") > limit).join(cycles, ["check_name", "batch_id"]).select(
+        "check_name", *KEY, "ledger_rows", "cycle_rows")
+
+
 def next_batch_id(remits: DataFrame) -> DataFrame:
     """One row: ``B`` plus four digits of the greatest cycle number + 1."""
     n = F.max(F.substring(F.col("batch_id"), 2, 1 << 20).try_cast("bigint"))

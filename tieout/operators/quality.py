@@ -1,8 +1,8 @@
 """Data-quality rules.  Each rule returns its violations: empty means pass.
 
 Rules are declared as data (:class:`Rule`) so the report, the stacked
-violations and the refresh gate all read one list.  Every rule is an
-aggregation, a filter or an anti-join; none collects anything.
+violations and the refresh gate all read one list, and all rules of a table
+are judged in one pass over it.
 """
 
 from __future__ import annotations
@@ -64,11 +64,27 @@ def check_key_unique(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 # Business invariants
 # --------------------------------------------------------------------------
 
-def check_only_duplicates_zeroed(zeroed: DataFrame) -> DataFrame:
+def wrongly_zeroed() -> Column:
     """A non-duplicate was zeroed, or an amount became something other than 0 or itself."""
     bad_flag = F.col("is_zeroed") & ~F.col("is_duplicate")
     bad_amount = (F.col("adjusted_amount") != 0) & (F.col("adjusted_amount") != F.col("original_amount"))
-    return zeroed.where(F.coalesce(bad_flag, F.lit(False)) | F.coalesce(bad_amount, F.lit(False))).select(
+    return F.coalesce(bad_flag, F.lit(False)) | F.coalesce(bad_amount, F.lit(False))
+
+
+def passed_but_off() -> Column:
+    return F.col("check_passed") & (F.col("residual_after_dedupe") > F.lit(TOLERANCE))
+
+
+def failed_but_unflagged() -> Column:
+    detail_ok = F.lit(True)
+    for c in CHECKS:
+        detail_ok = detail_ok & F.col(f"{c.name}_check_passed")
+    return ~detail_ok & ~F.col("needs_manual_review")
+
+
+def check_only_duplicates_zeroed(zeroed: DataFrame) -> DataFrame:
+    """The rows that :func:`wrongly_zeroed` finds."""
+    return zeroed.where(wrongly_zeroed()).select(
         "check_name", "record_id", "account_id", "batch_id", "original_amount", "adjusted_amount",
         "is_duplicate", "is_zeroed",
     )
@@ -77,90 +93,72 @@ def check_only_duplicates_zeroed(zeroed: DataFrame) -> DataFrame:
 def check_reconciles_or_flags(rollup: DataFrame, verdict: DataFrame) -> DataFrame:
     """A passed check with a residual above a cent, or a failed detail check
     that is not flagged for manual review."""
-    passed_but_off = rollup.where(
-        F.col("check_passed") & (F.col("residual_after_dedupe") > F.lit(TOLERANCE))
-    ).select("account_id", "batch_id", "check_name",
-             F.lit("marked passed but residual exceeds tolerance").alias("problem"))
-    detail_ok = F.col(f"{CHECKS[0].name}_check_passed")
-    for c in CHECKS[1:]:
-        detail_ok = detail_ok & F.col(f"{c.name}_check_passed")
-    unflagged = verdict.where((~detail_ok) & (~F.col("needs_manual_review"))).select(
+    off = rollup.where(passed_but_off()).select(
+        "account_id", "batch_id", "check_name",
+        F.lit("marked passed but residual exceeds tolerance").alias("problem"))
+    unflagged = verdict.where(failed_but_unflagged()).select(
         "account_id", "batch_id", F.lit("any").alias("check_name"),
         F.lit("detail check failed but not flagged for manual review").alias("problem"),
     )
-    return passed_but_off.unionByName(unflagged)
+    return off.unionByName(unflagged)
 
 
 # --------------------------------------------------------------------------
 # The rule catalogue
 # --------------------------------------------------------------------------
 
+#: What counts as one violation: each row, each value that several rows have, each
+#: distinct value, or each row whose account the dimension lacks.
+EACH_ROW, REPEATED, DISTINCT, UNKNOWN = range(4)
+
+
+@dataclass(frozen=True)
+class Test:
+    """Rows of ``model`` that meet ``where`` are suspects, named by ``value``."""
+
+    model: str
+    where: Callable[[], Column]
+    value: Callable[[], Column]
+    counted: int = EACH_ROW
+    across_cycles: bool = False
+
+
 @dataclass(frozen=True)
 class Rule:
     name: str
     kind: str
-    violations: Callable[[dict[str, DataFrame], bool], DataFrame]
-    """Maps the model tables to violations: ``violation`` (string) and, when
-    asked, ``cycles`` (array of the batch ids it concerns; NULL for rules on
-    the account dimension, which concern every cycle)."""
+    tests: tuple[Test, ...]
 
 
-def _cycles_of(df: DataFrame) -> Column:
-    return F.array(F.col("batch_id")) if "batch_id" in df.columns else F.lit(None).cast("array<string>")
+#: The facts are the zeroed ledgers, so their rules read that one table.
+FACT_ROWS = {"fct_payments": "payment", "fct_utility_charges": "charge", "fct_adjustments": "adjustment"}
 
 
-def _unique_rule(model: str, column: str) -> Rule:
-    def run(m, with_cycles):
-        df = m[model]
-        grouped = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
-        if with_cycles and "batch_id" in df.columns:
-            # The set of cycles of one id is bounded by the number of cycles.
-            agg = grouped.agg(F.count(F.lit(1)).alias("n"), F.collect_set("batch_id").alias("cycles"))
-        else:
-            agg = grouped.agg(F.count(F.lit(1)).alias("n")).withColumn("cycles", F.lit(None).cast("array<string>"))
-        return agg.where(F.col("n") > 1).select(F.col("value").cast("string").alias("violation"), "cycles")
-    return Rule(f"unique_{model}_{column}", "unique", run)
-
-
-def _not_null_rule(model: str, column: str) -> Rule:
-    def run(m, with_cycles):
-        df = m[model]
-        first = df.columns[0]
-        return df.where(F.col(column).isNull()).select(
-            F.col(first).cast("string").alias("violation"), _cycles_of(df).alias("cycles"))
-    return Rule(f"not_null_{model}_{column}", "not_null", run)
-
-
-def _relationship_rule(model: str, row_id: str) -> Rule:
-    def run(m, with_cycles):
-        child = m[model].select(row_id, "account_id", "batch_id")
-        bad = check_relationship(child.withColumnRenamed("batch_id", "__b"), "account_id", m["dim_account"],
-                                 "account_id", "__b")
-        return bad.select(F.col("key").alias("violation"), F.array(F.col("row_id")).alias("cycles"))
-    return Rule(f"relationships_{model}_account_id", "relationships", run)
+def _test(model: str, column: str, where: Callable[[Column], Column], value: str | None = None, **how) -> Test:
+    """``where`` of ``column``, for a fact as well as for a table of its own."""
+    check = FACT_ROWS.get(model)
+    if check is None:
+        return Test(model, lambda: where(F.col(column)), lambda: F.col(value or column), **how)
+    own = lambda c: F.col(c if c == "account_id" else "record_id")
+    return Test("zeroed", lambda: (F.col("check_name") == check) & where(own(column)), lambda: own(value or column), **how)
 
 
-def _key_rule(model: str) -> Rule:
-    def run(m, with_cycles):
-        return check_key_unique(m[model], ("account_id", "batch_id")).select(
-            key_text("account_id", "batch_id").alias("violation"), F.array(F.col("batch_id")).alias("cycles"))
-    return Rule(f"unique_key_{model}", "key", run)
+def _unique_rule(model: str, column: str) -> Rule:
+    test = _test(model, column, Column.isNotNull, counted=REPEATED, across_cycles=True)
+    return Rule(f"unique_{model}_{column}", "unique", (test,))
 
 
-def _accepted_status(m, with_cycles):
-    v = m["fct_reconciliation"]
-    bad = v.where(F.col("status").isNotNull() & ~F.col("status").isin(*STATUSES))
-    return bad.groupBy(F.col("status").alias("violation")).agg(F.collect_set("batch_id").alias("cycles"))
+def _not_null_rule(model: str, column: str, row_id: str) -> Rule:
+    return Rule(f"not_null_{model}_{column}", "not_null", (_test(model, column, Column.isNull, row_id),))
 
 
-def _only_duplicates(m, with_cycles):
-    return check_only_duplicates_zeroed(m["zeroed"]).select(
-        F.col("record_id").alias("violation"), F.array(F.col("batch_id")).alias("cycles"))
+def _relationship_rule(model: str) -> Rule:
+    return Rule(f"relationships_{model}_account_id", "relationships", (_test(model, "account_id", Column.isNotNull, counted=UNKNOWN),))
 
 
-def _reconciles(m, with_cycles):
-    return check_reconciles_or_flags(m["rollup"], m["fct_reconciliation"]).select(
-        key_text("account_id", "batch_id").alias("violation"), F.array(F.col("batch_id")).alias("cycles"))
+def _key_rule(model: str) -> Rule:
+    key = lambda: key_text("account_id", "batch_id")
+    return Rule(f"unique_key_{model}", "key", (Test(model, lambda: F.lit(True), key, REPEATED),))
 
 
 STAGED_MODELS = tuple(f"stg_{t}" for t in FEEDS)
@@ -176,21 +174,22 @@ def rules() -> list[Rule]:
     required account ids and status, relationships to the dimension, accepted
     statuses, the two zero-out invariants and one row per summary key."""
     out: list[Rule] = []
-    for t in FEEDS:
-        out.append(_unique_rule(f"stg_{t}", id_column(t)))
-        out.append(_not_null_rule(f"stg_{t}", id_column(t)))
-    for model, col in MART_IDS:
+    ids = {f"stg_{t}": id_column(t) for t in FEEDS} | dict(MART_IDS)
+    for model, col in ids.items():
         out.append(_unique_rule(model, col))
-        out.append(_not_null_rule(model, col))
+        out.append(_not_null_rule(model, col, col))
     for model in ("stg_payments", "stg_remits", "stg_utility_charges", "fct_payments",
                   "fct_utility_charges", "fct_adjustments", "fct_reconciliation"):
-        out.append(_not_null_rule(model, "account_id"))
-    out.append(_not_null_rule("fct_reconciliation", "status"))
-    for model, col in MART_IDS[1:5]:
-        out.append(_relationship_rule(model, col))
-    out.append(Rule("accepted_values_fct_reconciliation_status", "accepted_values", _accepted_status))
-    out.append(Rule("assert_only_duplicates_zeroed", "invariant", _only_duplicates))
-    out.append(Rule("assert_zero_out_reconciles_or_flags", "invariant", _reconciles))
+        out.append(_not_null_rule(model, "account_id", ids[model]))
+    out.append(_not_null_rule("fct_reconciliation", "status", "recon_id"))
+    for model, _ in MART_IDS[1:5]:
+        out.append(_relationship_rule(model))
+    other = _test("fct_reconciliation", "status", lambda c: ~c.isin(*STATUSES), counted=DISTINCT)
+    out.append(Rule("accepted_values_fct_reconciliation_status", "accepted_values", (other,)))
+    out.append(Rule("assert_only_duplicates_zeroed", "invariant", (Test("zeroed", wrongly_zeroed, lambda: F.col("record_id")),)))
+    key = lambda: key_text("account_id", "batch_id")
+    out.append(Rule("assert_zero_out_reconciles_or_flags", "invariant", (
+        Test("rollup", passed_but_off, key), Test("fct_reconciliation", failed_but_unflagged, key))))
     for t in SUMMARIES:
         out.append(_key_rule(f"stg_{t}"))
     return out
@@ -198,12 +197,39 @@ def rules() -> list[Rule]:
 
 def stack_violations(models: dict[str, DataFrame], selected: list[Rule] | None = None,
                      with_cycles: bool = False) -> DataFrame:
-    """Violations of every rule in one table: (rule_name, violation[, cycles])."""
-    keep = ["violation", "cycles"] if with_cycles else ["violation"]
-    parts = [r.violations(models, with_cycles).select(F.lit(r.name).alias("rule_name"), *keep)
-             for r in (selected or rules())]
-    out = union_all(parts)
-    return out
+    """Violations of every rule in one table: (rule_name, violation[, cycles]).
+
+    ``cycles`` holds the batch ids that a violation concerns; it is NULL for the
+    account dimension, which concerns every cycle.
+
+    Each table is read once: a row names the rules that suspect it, and one
+    aggregation over all tables settles which values repeat.  What is left, a
+    few rows per account and cycle, meets the dimension in one join.
+    """
+    listed = selected or rules()
+    tests = [(n, t) for n, r in enumerate(listed) for t in r.tests]
+    which = lambda *counted: F.col("rule").isin(*[n for n, t in tests if t.counted in counted])
+    parts = []
+    for model in dict.fromkeys(t.model for _, t in tests):
+        df = models[model]
+        cycle = F.coalesce("batch_id", F.lit("")) if "batch_id" in df.columns else F.lit(None).cast("string")
+        suspects = [
+            F.when(t.where(), F.struct(
+                F.lit(n).alias("rule"), t.value().cast("string").alias("violation"),
+                F.when(F.lit(not t.across_cycles), cycle).alias("part"), cycle.alias("cycle")))
+            for n, t in tests if t.model == model
+        ]
+        parts.append(df.select(F.inline(F.array_compact(F.array(*suspects)))))
+    cycles = [F.collect_set("cycle").alias("cycles")] if with_cycles else []
+    found = union_all(parts).groupBy("rule", "violation", "part").agg(F.count(F.lit(1)).alias("n"), *cycles)
+    found = found.where(~which(REPEATED) | (F.col("n") > 1))
+    known = models["dim_account"].select(F.col("account_id").alias("known")).where("known is not null").distinct()
+    found = found.join(known, (F.col("violation") == F.col("known")) & which(UNKNOWN), "left").where("known is null")
+    times = F.when(which(EACH_ROW, UNKNOWN), F.col("n")).otherwise(F.lit(1))
+    names = F.array(*[F.lit(r.name) for r in listed])
+    keep = [F.when(F.size("cycles") > 0, F.col("cycles")).alias("cycles")] if with_cycles else []
+    rows = found.select(F.get(names, F.col("rule")).alias("rule_name"), "violation", *keep, F.explode(F.sequence(F.lit(1), times)).alias("__copy"))
+    return rows.drop("__copy")
 
 
 def failures_by_cycle(spark: SparkSession, violations: DataFrame, cycles: list[str],

@@ -339,7 +339,7 @@ def group_excess(staged: Staged, spec: CheckSpec) -> DataFrame:
     sums = d.groupBy(*KEY).agg(F.sum(spec.amount).alias("__sum"))
     s = staged.table(spec.summary).select(*KEY, F.col(spec.target).alias("target_amount"))
     mult = s.groupBy(*KEY).agg(F.count(F.lit(1)).alias("__pairs"))
-    per_key = join_null_safe(sums, mult, KEY, "left").select(
+    per_key = sums.join(mult, list(KEY), "left").select(
         *KEY, (F.col("__sum") * F.coalesce(F.col("__pairs"), F.lit(1))).cast(MONEY_SUM).alias("raw_detail_sum")
     )
     per_key = per_key.join(s, list(KEY), "left")

@@ -122,6 +122,30 @@ def cycle_deltas(kpis: DataFrame) -> DataFrame:
     )
 
 
+def recurring_failures(verdict: DataFrame) -> DataFrame:
+    """Runs of two or more consecutive verdicts of an account that fail the same check.
+
+    A passed or undecided check ends a run; a cycle without a verdict doesn't.  An account
+    has one verdict per cycle, which bounds its window.
+    """
+    account = Window.partitionBy("account_id")
+    so_far = account.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rc_gap = F.abs(F.col("computed_rc_difference") - F.col("reported_rc_difference"))
+    checks = [(c.name, F.col(f"{c.name}_residual")) for c in CHECKS] + [("rc", rc_gap)]
+
+    def outcome(name: str, gap: Column) -> Column:
+        failed = F.coalesce(~F.col(f"{name}_check_passed"), F.lit(False))
+        # the number of verdicts up to here that didn't fail is the same all through a run
+        return F.struct(F.lit(name).alias("check_name"), failed.alias("failed"), gap.cast(MONEY_SUM).alias("gap"), F.count_if(~failed).over(so_far).alias("run"))
+
+    rows = verdict.select("account_id", "batch_id", F.max("batch_id").over(account).alias("newest"), F.array(*[outcome(*c) for c in checks]).alias("checks"))
+    rows = rows.select("account_id", "batch_id", "newest", F.inline("checks")).where("failed")
+    runs = rows.groupBy("account_id", "check_name", "run").agg(
+        F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"), F.count(F.lit(1)).alias("cycles"),
+        F.sum("gap").cast(MONEY_SUM).alias("total_gap"), F.max(F.col("batch_id") == F.col("newest")).alias("still_failing"))
+    return runs.where("cycles > 1").drop("run")
+
+
 def failed_check_counts(export: DataFrame) -> DataFrame:
     """Four rows per cycle: exported accounts failing each check (zeros kept)."""
     flags = [(c.name, f"{c.name}_check_passed") for c in CHECKS] + [("rc", "rc_check_passed")]

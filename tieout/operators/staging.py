@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import strict_cast
+from tieout.operators.joins import union_all
 from tieout.schemas import STAGED
 from tieout.sources.feeds import Feeds
 
@@ -24,6 +25,22 @@ def stage(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def require_readable(feeds: Feeds) -> None:
+    """Fail if any feed holds a value that staging can't cast, in whatever column.
+
+    A mart that doesn't use a column lets Spark drop its strict cast, so every declared
+    cast is tried here, in one pass per feed.  What is collected has a row per column.
+    """
+    parts = []
+    for name, df in feeds.items():
+        bad = [F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(), F.struct(F.lit(f"{name}.{c}").alias("value"), F.col(c).cast("string").alias("example")))
+               for c, t in STAGED[name] if t]
+        parts.append(df.select(F.inline(F.array_compact(F.array(*bad)))))
+    found = union_all(parts).groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min("example").alias("example")).collect()
+    if found:
+        raise ValueError("unreadable values: " + "; ".join(f"{r['n']} in {r['value']}, such as {r['example']!r}" for r in sorted(found)))
+
+
 @dataclass(frozen=True)
 class Staged:
     """The eight staged feeds."""

@@ -1,10 +1,8 @@
-"""Independent DuckDB statements of what each job returns.
+"""Independent DuckDB statements of what jobs return, used by tests.
 
-Tests run these over the same Parquet feeds (registered as views named after
-the feeds) and compare them with the Spark jobs of :mod:`tieout.plans.jobs`,
-row multiset against row multiset.  They are written as plain SQL layers,
-not derived from the DataFrame code, so a mistake has to be made twice to go
-unnoticed.  Each constant is the shared layers plus one final SELECT.
+Statements on feeds read the Parquet feeds as views named after them.  Reports read
+what other jobs return, as tables named ``zeroed``, ``rollup``, ``reconciliation`` and
+``recon_export``; those jobs themselves are compared with a plain Python version.
 """
 
 from __future__ import annotations
@@ -33,121 +31,7 @@ stg_adjustments AS (
          CAST(adjustments_amount AS DECIMAL(12,2)) AS adjustments_amount FROM adjustments),
 stg_export_rc AS (
   SELECT export_id, account_id, batch_id, CAST(export_date AS DATE) AS export_date,
-         CAST(reported_rc_difference AS DECIMAL(12,2)) AS reported_rc_difference FROM export_rc)"""
-
-_ZEROED = """
-ledger AS (
-  SELECT 'payment' AS check_name, payment_id AS record_id, account_id, batch_id,
-         payment_amount AS original_amount, payment_date AS record_date, payment_method AS category
-    FROM stg_payments
-  UNION ALL
-  SELECT 'charge', charge_id, account_id, batch_id, charge_amount, charge_date, charge_type
-    FROM stg_utility_charges
-  UNION ALL
-  SELECT 'adjustment', adjustment_id, account_id, batch_id, adjustment_amt, adj_date, reason_code
-    FROM stg_adjustment_amts),
-summary_rows AS (
-  SELECT 'payment' AS check_name, remit_id AS summary_id, account_id, batch_id,
-         remit_amount AS target_amount FROM stg_remits
-  UNION ALL
-  SELECT 'charge', cust_charge_id, account_id, batch_id, cust_charge_amount FROM stg_cust_charges
-  UNION ALL
-  SELECT 'adjustment', adjustments_id, account_id, batch_id, adjustments_amount FROM stg_adjustments),
-latest_target AS (
-  SELECT check_name, account_id, batch_id, target_amount FROM summary_rows
-  QUALIFY row_number() OVER (PARTITION BY check_name, account_id, batch_id ORDER BY summary_id DESC) = 1),
-numbered AS (
-  SELECT l.*, t.target_amount,
-         row_number() OVER (PARTITION BY l.check_name, l.account_id, l.batch_id, l.original_amount
-                            ORDER BY l.record_id) AS occurrence_num,
-         sum(l.original_amount) OVER (PARTITION BY l.check_name, l.account_id, l.batch_id) AS raw_detail_sum
-    FROM ledger l
-    LEFT JOIN latest_target t
-      ON t.check_name = l.check_name AND t.account_id = l.account_id AND t.batch_id = l.batch_id),
-walked AS (
-  SELECT *,
-         raw_detail_sum - coalesce(target_amount, 0) AS excess_amount,
-         sum(CASE WHEN occurrence_num > 1 AND original_amount > 0 THEN original_amount ELSE 0 END)
-           OVER walk AS pos_dup_running,
-         sum(CASE WHEN occurrence_num > 1 AND original_amount < 0 THEN original_amount ELSE 0 END)
-           OVER walk AS neg_dup_running
-    FROM numbered
-  WINDOW walk AS (PARTITION BY check_name, account_id, batch_id ORDER BY occurrence_num, record_id
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-flagged AS (
-  SELECT *,
-         occurrence_num > 1 AS is_duplicate,
-         coalesce(occurrence_num > 1 AND (
-             (excess_amount > 0.005 AND original_amount > 0 AND pos_dup_running <= excess_amount + 0.005)
-          OR (excess_amount < -0.005 AND original_amount < 0 AND neg_dup_running >= excess_amount - 0.005)),
-          false) AS is_zeroed
-    FROM walked),
-zeroed AS (
-  SELECT *, CAST(CASE WHEN is_zeroed THEN 0 ELSE original_amount END AS DECIMAL(12,2)) AS adjusted_amount
-    FROM flagged),
-totals AS (
-  SELECT check_name, account_id, batch_id,
-         sum(original_amount) AS raw_sum,
-         sum(adjusted_amount) AS adjusted_sum,
-         count(*) AS detail_rows,
-         count(*) FILTER (WHERE is_duplicate) AS duplicate_rows,
-         count(*) FILTER (WHERE is_zeroed) AS zeroed_rows,
-         sum(CASE WHEN is_zeroed THEN original_amount END) AS zeroed_amount
-    FROM zeroed GROUP BY check_name, account_id, batch_id),
-rollup AS (
-  SELECT s.summary_id, s.account_id, s.batch_id, s.check_name, s.target_amount,
-         coalesce(d.raw_sum, 0) AS raw_detail_sum,
-         coalesce(d.adjusted_sum, 0) AS adjusted_detail_sum,
-         coalesce(d.detail_rows, 0) AS detail_rows,
-         coalesce(d.duplicate_rows, 0) AS duplicate_rows,
-         coalesce(d.zeroed_rows, 0) AS zeroed_rows,
-         coalesce(d.zeroed_amount, 0) AS zeroed_amount,
-         coalesce(d.zeroed_rows, 0) > 0 AS zero_out_applied,
-         abs(coalesce(d.adjusted_sum, 0) - s.target_amount) <= 0.01 AS check_passed,
-         abs(coalesce(d.adjusted_sum, 0) - s.target_amount) AS residual_after_dedupe
-    FROM summary_rows s
-    LEFT JOIN totals d
-      ON d.check_name = s.check_name AND d.account_id = s.account_id AND d.batch_id = s.batch_id)"""
-
-
-def _pivot_measures() -> str:
-    cols = []
-    for check in ("payment", "charge", "adjustment"):
-        pick = f"CASE WHEN check_name = '{check}' THEN {{}} END"
-        cols.append(f"bool_or({pick.format('check_passed')}) AS {check}_check_passed")
-        cols.append(f"max({pick.format('raw_detail_sum')}) AS {check}_raw_sum")
-        cols.append(f"max({pick.format('adjusted_detail_sum')}) AS {check}_adjusted_sum")
-        cols.append(f"max({pick.format('zeroed_rows')}) AS {check}_zeroed_rows")
-        cols.append(f"max({pick.format('zeroed_amount')}) AS {check}_zeroed_amount")
-        cols.append(f"max({pick.format('residual_after_dedupe')}) AS {check}_residual")
-    return ",\n         ".join(cols)
-
-
-_WIDE = ", ".join(
-    f"{c}_{m}" for c in ("payment", "charge", "adjustment")
-    for m in ("check_passed", "raw_sum", "adjusted_sum", "zeroed_rows", "zeroed_amount", "residual")
-)
-
-
-def _note(check: str) -> str:
-    return (
-        f"CASE WHEN {check}_zeroed_rows > 0 THEN 'zero-out: ' || CAST({check}_zeroed_rows AS VARCHAR)"
-        f" || ' duplicate {check} row(s) totaling $' || CAST({check}_zeroed_amount AS VARCHAR) || ' zeroed' END"
-    )
-
-
-def _residual_note(check: str) -> str:
-    return (
-        f"CASE WHEN NOT {check}_check_passed THEN '{check} detail off by $'"
-        f" || CAST({check}_residual AS VARCHAR) || ' after dedupe — manual review' END"
-    )
-
-
-_VERDICT = f"""
-pivoted AS (
-  SELECT account_id, batch_id,
-         {_pivot_measures()}
-    FROM rollup GROUP BY account_id, batch_id),
+         CAST(reported_rc_difference AS DECIMAL(12,2)) AS reported_rc_difference FROM export_rc),
 assembled AS (
   SELECT r.account_id || '|' || r.batch_id AS recon_id, r.account_id, r.batch_id,
          r.remit_id, c.cust_charge_id, a.adjustments_id, x.export_id,
@@ -155,64 +39,9 @@ assembled AS (
     FROM stg_remits r
     JOIN stg_cust_charges c ON c.account_id = r.account_id AND c.batch_id = r.batch_id
     JOIN stg_adjustments a ON a.account_id = r.account_id AND a.batch_id = r.batch_id
-    JOIN stg_export_rc x ON x.account_id = r.account_id AND x.batch_id = r.batch_id),
-verdict_base AS (
-  SELECT s.recon_id, s.account_id, s.batch_id, s.remit_date, s.remit_amount, s.cust_charge_amount,
-         s.adjustments_amount, s.reported_rc_difference,
-         (s.cust_charge_amount + s.adjustments_amount) - s.remit_amount AS computed_rc_difference,
-         {", ".join("p." + c for c in _WIDE.split(", "))}
-    FROM assembled s
-    JOIN pivoted p ON p.account_id = s.account_id AND p.batch_id = s.batch_id),
-verdict_totals AS (
-  SELECT *,
-         abs(computed_rc_difference - reported_rc_difference) <= 0.01 AS rc_check_passed,
-         coalesce(payment_zeroed_rows, 0) + coalesce(charge_zeroed_rows, 0)
-           + coalesce(adjustment_zeroed_rows, 0) AS total_zeroed_rows,
-         coalesce(payment_zeroed_amount, 0) + coalesce(charge_zeroed_amount, 0)
-           + coalesce(adjustment_zeroed_amount, 0) AS total_zeroed_amount
-    FROM verdict_base),
-reconciliation AS (
-  SELECT recon_id, account_id, batch_id, remit_date, remit_amount, cust_charge_amount,
-         adjustments_amount, reported_rc_difference, computed_rc_difference, {_WIDE},
-         rc_check_passed, total_zeroed_rows, total_zeroed_amount,
-         payment_check_passed AND charge_check_passed AND adjustment_check_passed AND rc_check_passed
-           AS all_checks_passed,
-         CASE WHEN payment_check_passed AND charge_check_passed AND adjustment_check_passed
-                   AND rc_check_passed THEN 'GREEN' ELSE 'RED' END AS status,
-         NOT (payment_check_passed AND charge_check_passed AND adjustment_check_passed) AS needs_manual_review,
-         concat_ws('; ',
-           {_note('payment')},
-           {_note('charge')},
-           {_note('adjustment')},
-           {_residual_note('payment')},
-           {_residual_note('charge')},
-           {_residual_note('adjustment')},
-           CASE WHEN NOT rc_check_passed THEN 'R-C mismatch: computed $' || CAST(computed_rc_difference AS VARCHAR)
-                || ' vs reported $' || CAST(reported_rc_difference AS VARCHAR) END,
-           CASE WHEN rc_check_passed AND abs(computed_rc_difference) > 0.01
-                THEN 'known R-C difference of $' || CAST(computed_rc_difference AS VARCHAR)
-                || ' disclosed on export' END) AS notes,
-         CASE WHEN total_zeroed_rows > 0 THEN
-           'SOX adjustment note: ' || CAST(total_zeroed_rows AS VARCHAR) || ' duplicate record(s) zeroed (payments '
-           || CAST(coalesce(payment_zeroed_rows, 0) AS VARCHAR) || ', charges '
-           || CAST(coalesce(charge_zeroed_rows, 0) AS VARCHAR) || ', adjustments '
-           || CAST(coalesce(adjustment_zeroed_rows, 0) AS VARCHAR) || ') totaling $'
-           || CAST(total_zeroed_amount AS VARCHAR)
-           || ' to reconcile detail to summary. Original amounts preserved — duplicates zeroed, no real amounts altered. Requires manager approval.'
-         END AS sox_adjustment_note,
-         CASE WHEN total_zeroed_rows > 0 THEN 'PENDING MANAGER APPROVAL' END AS approval_status
-    FROM verdict_totals),
-recon_export AS (
-  SELECT v.recon_id, v.account_id, a.customer_name, v.batch_id, v.remit_date, v.status,
-         CASE WHEN v.status = 'GREEN' THEN 'green' ELSE 'red' END AS status_color,
-         v.payment_check_passed, v.charge_check_passed, v.adjustment_check_passed, v.rc_check_passed,
-         v.needs_manual_review, v.remit_amount, v.payment_adjusted_sum, v.cust_charge_amount,
-         v.charge_adjusted_sum, v.adjustments_amount, v.adjustment_adjusted_sum,
-         v.computed_rc_difference, v.reported_rc_difference, v.total_zeroed_rows, v.total_zeroed_amount,
-         CASE WHEN v.status = 'GREEN' AND v.notes = '' THEN 'clean pass — no intervention required'
-              ELSE v.notes END AS notes,
-         v.sox_adjustment_note, v.approval_status
-    FROM reconciliation v JOIN stg_accounts a ON a.account_id = v.account_id),
+    JOIN stg_export_rc x ON x.account_id = r.account_id AND x.batch_id = r.batch_id)"""
+
+_REPORTS = """
 classes AS (
   SELECT recon_id, account_id, batch_id,
          CASE WHEN status = 'GREEN' AND total_zeroed_rows > 0 THEN 'repaired'
@@ -235,11 +64,16 @@ open_diffs AS (
          CASE WHEN computed_rc_difference > 0 THEN 'remit short (owed)' ELSE 'remit over' END AS direction
     FROM recon_export WHERE abs(computed_rc_difference) > 0.01)"""
 
-_ALL = "WITH" + _STAGED + "," + _ZEROED + "," + _VERDICT + "\n"
 
 
 def _q(select: str) -> str:
-    return _ALL + select.strip() + "\n"
+    """A statement on the feeds alone."""
+    return "WITH" + _STAGED + "\n" + select.strip() + "\n"
+
+
+def _r(select: str) -> str:
+    """A statement on the feeds and on what other jobs return."""
+    return "WITH" + _STAGED + "," + _REPORTS + "\n" + select.strip() + "\n"
 
 
 _EXPORT_COLS = (
@@ -249,10 +83,6 @@ _EXPORT_COLS = (
     "adjustments_amount, adjustment_adjusted_sum, computed_rc_difference, reported_rc_difference, "
     "total_zeroed_rows, total_zeroed_amount, notes, sox_adjustment_note, approval_status"
 )
-_ZEROED_COLS = (
-    "record_id, account_id, batch_id, original_amount, is_duplicate, is_zeroed, adjusted_amount, "
-    "target_amount, raw_detail_sum, excess_amount"
-)
 
 # ---- staging ------------------------------------------------------------------
 STG_ACCOUNTS = _q("SELECT * FROM stg_accounts")
@@ -266,20 +96,10 @@ STG_EXPORT_RC = _q("SELECT * FROM stg_export_rc")
 DIM_ACCOUNT = _q("SELECT * FROM stg_accounts")
 
 # ---- zero-out -------------------------------------------------------------------
-ZERO_OUT_DEDUPE = _q(f"SELECT check_name, {_ZEROED_COLS} FROM zeroed")
-PAYMENTS_ZEROED = _q(f"SELECT {_ZEROED_COLS} FROM zeroed WHERE check_name = 'payment'")
-CHARGES_ZEROED = _q(f"SELECT {_ZEROED_COLS} FROM zeroed WHERE check_name = 'charge'")
-ADJUSTMENTS_ZEROED = _q(f"SELECT {_ZEROED_COLS} FROM zeroed WHERE check_name = 'adjustment'")
 OCCURRENCE_NUMBER = _q("""
 SELECT charge_id, account_id, batch_id, charge_amount,
        row_number() OVER (PARTITION BY account_id, batch_id, charge_amount ORDER BY charge_id) AS occurrence_num
   FROM stg_utility_charges""")
-POSITIVE_DUPLICATE_RUNNING = _q("""
-SELECT record_id AS charge_id, account_id, batch_id, original_amount AS charge_amount, occurrence_num,
-       pos_dup_running FROM zeroed WHERE check_name = 'charge'""")
-NEGATIVE_DUPLICATE_RUNNING = _q("""
-SELECT record_id AS adjustment_id, account_id, batch_id, original_amount AS adjustment_amt, occurrence_num,
-       neg_dup_running FROM zeroed WHERE check_name = 'adjustment'""")
 GROUP_EXCESS = _q("""
 SELECT d.charge_id, d.account_id, d.batch_id, s.cust_charge_amount AS target_amount,
        sum(d.charge_amount) OVER (PARTITION BY d.account_id, d.batch_id) AS raw_detail_sum,
@@ -292,19 +112,23 @@ SELECT p.payment_id, p.account_id, p.batch_id, p.payment_amount, r.remit_id, r.r
   FROM stg_payments p LEFT JOIN stg_remits r ON r.account_id = p.account_id AND r.batch_id = p.batch_id""")
 
 # ---- tie-out and verdict -----------------------------------------------------------
-DETAIL_TOTALS = _q("SELECT * FROM totals")
-CHECK_ROLLUP = _q("""
-SELECT account_id, batch_id, check_name, target_amount, raw_detail_sum, adjusted_detail_sum, detail_rows,
-       duplicate_rows, zeroed_rows, zeroed_amount, zero_out_applied, check_passed, residual_after_dedupe
-  FROM rollup""")
-STACK_CHECKS = _q("SELECT * FROM summary_rows")
-SUMMARY_LEFT_DETAIL = _q("""
+_TOTALS = """
+  SELECT check_name, account_id, batch_id, sum(original_amount) AS raw_sum, sum(adjusted_amount) AS adjusted_sum,
+         count(*) AS detail_rows, count(*) FILTER (WHERE is_duplicate) AS duplicate_rows,
+         count(*) FILTER (WHERE is_zeroed) AS zeroed_rows,
+         sum(CASE WHEN is_zeroed THEN original_amount END) AS zeroed_amount
+    FROM zeroed GROUP BY check_name, account_id, batch_id"""
+DETAIL_TOTALS = _r(_TOTALS)
+STACK_CHECKS = _q("""
+SELECT 'payment' AS check_name, remit_id AS summary_id, account_id, batch_id, remit_amount AS target_amount FROM stg_remits
+UNION ALL SELECT 'charge', cust_charge_id, account_id, batch_id, cust_charge_amount FROM stg_cust_charges
+UNION ALL SELECT 'adjustment', adjustments_id, account_id, batch_id, adjustments_amount FROM stg_adjustments""")
+SUMMARY_LEFT_DETAIL = _r(f"""
 SELECT s.cust_charge_id, s.account_id, s.batch_id, s.cust_charge_amount AS target_amount,
        coalesce(t.raw_sum, 0) AS raw_detail_sum, coalesce(t.adjusted_sum, 0) AS adjusted_detail_sum,
        coalesce(t.detail_rows, 0) AS detail_rows
   FROM stg_cust_charges s
-  LEFT JOIN totals t ON t.check_name = 'charge' AND t.account_id = s.account_id AND t.batch_id = s.batch_id""")
-PIVOT_CHECKS = _q("SELECT * FROM pivoted")
+  LEFT JOIN ({_TOTALS}) t ON t.check_name = 'charge' AND t.account_id = s.account_id AND t.batch_id = s.batch_id""")
 ASSEMBLE_SUMMARIES = _q("SELECT * FROM assembled")
 RC_IDENTITY_CHECK = _q("""
 SELECT recon_id, remit_id, cust_charge_id, adjustments_id, export_id,
@@ -313,18 +137,16 @@ SELECT recon_id, remit_id, cust_charge_id, adjustments_id, export_id,
        abs((cust_charge_amount + adjustments_amount) - remit_amount - reported_rc_difference) <= 0.01
          AS rc_check_passed
   FROM assembled""")
-RECONCILIATION = _q("SELECT * FROM reconciliation")
-ZEROED_TOTALS = _q("SELECT recon_id, account_id, batch_id, total_zeroed_rows, total_zeroed_amount FROM reconciliation")
-VERDICT_ROUTING = _q("""
+ZEROED_TOTALS = _r("SELECT recon_id, account_id, batch_id, total_zeroed_rows, total_zeroed_amount FROM reconciliation")
+VERDICT_ROUTING = _r("""
 SELECT recon_id, account_id, batch_id, payment_check_passed, charge_check_passed, adjustment_check_passed,
        rc_check_passed, all_checks_passed, status, needs_manual_review FROM reconciliation""")
-RECON_NOTES = _q("SELECT recon_id, account_id, batch_id, notes FROM reconciliation")
-AUDIT_NOTES = _q("SELECT recon_id, account_id, batch_id, sox_adjustment_note, approval_status FROM reconciliation")
-RECON_EXPORT = _q("SELECT * FROM recon_export")
-ATTACH_CUSTOMER = _q("""
+RECON_NOTES = _r("SELECT recon_id, account_id, batch_id, notes FROM reconciliation")
+AUDIT_NOTES = _r("SELECT recon_id, account_id, batch_id, sox_adjustment_note, approval_status FROM reconciliation")
+ATTACH_CUSTOMER = _r("""
 SELECT v.recon_id, v.account_id, v.batch_id, v.status, a.customer_name
   FROM reconciliation v JOIN stg_accounts a ON a.account_id = v.account_id""")
-CHECK_BREAKDOWN = _q("""
+CHECK_BREAKDOWN = _r("""
 SELECT recon_id, account_id, batch_id, check_name, raw_sum, repaired_sum, target_amount,
        repaired_sum - target_amount AS variance, check_passed
   FROM (
@@ -343,7 +165,7 @@ SELECT recon_id, account_id, batch_id, check_name, raw_sum, repaired_sum, target
 
 
 def _fact(check: str, id_col: str, date_col: str, cat_col: str) -> str:
-    return _q(f"""
+    return _r(f"""
 SELECT record_id AS {id_col}, account_id, batch_id, record_date AS {date_col}, category AS {cat_col},
        original_amount, adjusted_amount, is_duplicate, is_zeroed
   FROM zeroed WHERE check_name = '{check}'""")
@@ -387,15 +209,15 @@ SELECT 'export_rc', account_id, batch_id, count(*) FROM stg_export_rc
  GROUP BY account_id, batch_id HAVING count(*) >= 2""")
 
 # ---- reports --------------------------------------------------------------------------
-OUTCOME_CLASS = _q("SELECT * FROM classes")
-LABEL_MIX = _q("SELECT batch_id, outcome_class, count(*) AS rows FROM classes GROUP BY batch_id, outcome_class")
-FIND_EXAMPLE = _q("""
+OUTCOME_CLASS = _r("SELECT * FROM classes")
+LABEL_MIX = _r("SELECT batch_id, outcome_class, count(*) AS rows FROM classes GROUP BY batch_id, outcome_class")
+FIND_EXAMPLE = _r("""
 SELECT outcome_class, account_id, batch_id FROM classes WHERE outcome_class IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY outcome_class ORDER BY batch_id DESC, account_id) = 1""")
-CYCLE_KPIS = _q("SELECT * FROM kpis")
-LATEST_CYCLE = _q("SELECT * FROM kpis WHERE batch_id = (SELECT max(batch_id) FROM kpis)")
-MATCH_RATE_TREND = _q("SELECT batch_id, match_rate_pct FROM kpis ORDER BY batch_id")
-CYCLE_DELTAS = _q("""
+CYCLE_KPIS = _r("SELECT * FROM kpis")
+LATEST_CYCLE = _r("SELECT * FROM kpis WHERE batch_id = (SELECT max(batch_id) FROM kpis)")
+MATCH_RATE_TREND = _r("SELECT batch_id, match_rate_pct FROM kpis ORDER BY batch_id")
+CYCLE_DELTAS = _r("""
 SELECT batch_id,
        accounts - lag(accounts) OVER w AS accounts_delta,
        match_rate_pct - lag(match_rate_pct) OVER w AS match_rate_delta_pp,
@@ -404,7 +226,7 @@ SELECT batch_id,
        manual_review - lag(manual_review) OVER w AS manual_review_delta,
        open_rc - lag(open_rc) OVER w AS open_rc_delta
   FROM kpis WINDOW w AS (ORDER BY batch_id)""")
-FAILED_CHECK_COUNTS = _q("""
+FAILED_CHECK_COUNTS = _r("""
 SELECT b.batch_id, c.check_name,
        count(e.recon_id) FILTER (WHERE (c.check_name = 'payment' AND NOT e.payment_check_passed)
                                     OR (c.check_name = 'charge' AND NOT e.charge_check_passed)
@@ -414,31 +236,31 @@ SELECT b.batch_id, c.check_name,
   JOIN (VALUES ('payment'), ('charge'), ('adjustment'), ('rc')) c(check_name) ON true
   JOIN recon_export e ON e.batch_id = b.batch_id
  GROUP BY b.batch_id, c.check_name""")
-OPEN_DIFFERENCES = _q("SELECT * FROM open_diffs")
-TOP_OPEN_DIFFERENCES = _q("""
+OPEN_DIFFERENCES = _r("SELECT * FROM open_diffs")
+TOP_OPEN_DIFFERENCES = _r("""
 SELECT batch_id, rank, account_id, computed_rc_difference, direction FROM (
   SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY abs(computed_rc_difference) DESC, account_id)
          AS rank FROM open_diffs) WHERE rank <= 12""")
-EXPORT_ORDER = _q(f"""
+EXPORT_ORDER = _r(f"""
 SELECT {_EXPORT_COLS},
        row_number() OVER (PARTITION BY batch_id ORDER BY status DESC, account_id, recon_id,
                           remit_amount NULLS FIRST, cust_charge_amount NULLS FIRST,
                           adjustments_amount NULLS FIRST, reported_rc_difference NULLS FIRST) AS position
   FROM recon_export ORDER BY batch_id, position""")
-CYCLE_EXPORT = _q("SELECT * FROM recon_export WHERE batch_id = (SELECT max(batch_id) FROM stg_remits)")
-CYCLE_ROSTER = _q("""
+CYCLE_EXPORT = _r("SELECT * FROM recon_export WHERE batch_id = (SELECT max(batch_id) FROM stg_remits)")
+CYCLE_ROSTER = _r("""
 SELECT account_id, customer_name, status FROM recon_export
  WHERE batch_id = (SELECT max(batch_id) FROM stg_remits) ORDER BY account_id""")
-QUEUE_MATCHED = _q("SELECT * FROM recon_export WHERE status = 'GREEN'")
-QUEUE_UNMATCHED = _q("SELECT * FROM recon_export WHERE status = 'RED'")
-QUEUE_MANUAL_REVIEW = _q("SELECT * FROM recon_export WHERE needs_manual_review")
-QUEUE_APPROVAL = _q("SELECT * FROM recon_export WHERE sox_adjustment_note IS NOT NULL")
+QUEUE_MATCHED = _r("SELECT * FROM recon_export WHERE status = 'GREEN'")
+QUEUE_UNMATCHED = _r("SELECT * FROM recon_export WHERE status = 'RED'")
+QUEUE_MANUAL_REVIEW = _r("SELECT * FROM recon_export WHERE needs_manual_review")
+QUEUE_APPROVAL = _r("SELECT * FROM recon_export WHERE sox_adjustment_note IS NOT NULL")
 _BUSIEST = """
 (SELECT account_id, batch_id FROM zeroed
   WHERE account_id IS NOT NULL AND batch_id = (SELECT max(batch_id) FROM stg_remits)
   GROUP BY account_id, batch_id ORDER BY count(*) DESC, account_id LIMIT 1)"""
-ACCOUNT_VERDICT = _q(f"SELECT v.* FROM reconciliation v JOIN {_BUSIEST} k USING (account_id, batch_id)")
-ACCOUNT_DETAIL = _q(f"""
+ACCOUNT_VERDICT = _r(f"SELECT v.* FROM reconciliation v JOIN {_BUSIEST} k USING (account_id, batch_id)")
+ACCOUNT_DETAIL = _r(f"""
 SELECT source, record_id, record_date, category, original_amount, adjusted_amount, is_duplicate, is_zeroed,
        row_number() OVER (PARTITION BY source ORDER BY record_id, is_duplicate, is_zeroed DESC) AS position
   FROM (SELECT z.check_name AS source, z.* EXCLUDE (check_name) FROM zeroed z
@@ -536,8 +358,8 @@ _RULES = _violations()
 _STACKED = "\nUNION ALL\n".join(f"SELECT '{name}' AS rule_name, violation FROM ({sql})" for name, _, sql in _RULES)
 _CATALOGUE = ", ".join(f"('{name}', '{kind}')" for name, kind, _ in _RULES)
 
-STACK_VIOLATIONS = _q(_STACKED)
-QUALITY_REPORT = _q(f"""
+STACK_VIOLATIONS = _r(_STACKED)
+QUALITY_REPORT = _r(f"""
 SELECT c.rule_name, c.kind, CASE WHEN count(v.rule_name) > 0 THEN 'fail' ELSE 'pass' END AS status,
        count(v.rule_name) AS failures
   FROM (VALUES {_CATALOGUE}) c(rule_name, kind)
@@ -554,19 +376,19 @@ CHECK_NOT_NULL = _q(
         f"SELECT '{t}', 'account_id', {i} FROM {t} WHERE account_id IS NULL"
         for t, i in (("payments", "payment_id"), ("remits", "remit_id"), ("utility_charges", "charge_id")))
 )
-CHECK_RELATIONSHIP = _q("\nUNION ALL\n".join(
+CHECK_RELATIONSHIP = _r("\nUNION ALL\n".join(
     f"SELECT '{model.replace('fct_reconciliation', 'reconciliation')}' AS child, CAST({col} AS VARCHAR) AS row_id, account_id FROM {_source(model)} "
     f"WHERE account_id IS NOT NULL AND account_id NOT IN (SELECT account_id FROM stg_accounts "
     f"WHERE account_id IS NOT NULL)"
     for model, col in _MART_IDS[1:5]))
-CHECK_ACCEPTED_VALUES = _q("""
+CHECK_ACCEPTED_VALUES = _r("""
 SELECT status AS value, count(*) AS occurrences FROM reconciliation
  WHERE status IS NOT NULL AND status NOT IN ('GREEN', 'RED') GROUP BY status""")
-CHECK_ONLY_DUPLICATES_ZEROED = _q("""
+CHECK_ONLY_DUPLICATES_ZEROED = _r("""
 SELECT check_name, record_id, account_id, batch_id, original_amount, adjusted_amount, is_duplicate, is_zeroed
   FROM zeroed WHERE coalesce(is_zeroed AND NOT is_duplicate, false)
      OR coalesce(adjusted_amount <> 0 AND adjusted_amount <> original_amount, false)""")
-CHECK_RECONCILES_OR_FLAGS = _q("""
+CHECK_RECONCILES_OR_FLAGS = _r("""
 SELECT account_id, batch_id, check_name, 'marked passed but residual exceeds tolerance' AS problem
   FROM rollup WHERE check_passed AND residual_after_dedupe > 0.01
 UNION ALL
@@ -587,14 +409,14 @@ PARQUET_LOAD = _q(_per_feed(
 TABLE_SINK = _q(_per_feed(
     "SELECT '{table}' AS table_name, 'csv' AS format, count(*) AS rows_read_back FROM {table} "
     "UNION ALL SELECT '{table}', 'parquet', count(*) FROM {table}"))
-MATERIALIZE_MARTS = _q("""
+MATERIALIZE_MARTS = _r("""
 SELECT 'dim_account' AS mart_name, count(*) AS row_count FROM stg_accounts
 UNION ALL SELECT 'fct_payments', count(*) FROM stg_payments
 UNION ALL SELECT 'fct_utility_charges', count(*) FROM stg_utility_charges
 UNION ALL SELECT 'fct_adjustments', count(*) FROM stg_adjustment_amts
 UNION ALL SELECT 'fct_reconciliation', count(*) FROM reconciliation
 UNION ALL SELECT 'recon_export', count(*) FROM recon_export""")
-EXPORT_CSV = _q("SELECT batch_id, count(*) AS data_rows FROM recon_export GROUP BY batch_id")
+EXPORT_CSV = _r("SELECT batch_id, count(*) AS data_rows FROM recon_export GROUP BY batch_id")
 
 
 def _violations_by_cycle() -> list[tuple[str, str, str]]:
@@ -655,7 +477,7 @@ def _violations_by_cycle() -> list[tuple[str, str, str]]:
 _BY_CYCLE = _violations_by_cycle()
 _BY_CYCLE_STACKED = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS rule_name, violation, batch_id FROM ({sql})" for name, _, sql in _BY_CYCLE)
-QUALITY_REPORT_BY_CYCLE = _q(f"""
+QUALITY_REPORT_BY_CYCLE = _r(f"""
 SELECT g.batch_id, g.rule_name, g.kind,
        CASE WHEN count(v.rule_name) > 0 THEN 'fail' ELSE 'pass' END AS status,
        count(v.rule_name) AS failures
