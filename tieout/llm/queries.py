@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import byte_bpe, license_scan, near_dedup, packing, passage_dedup, pii_scan, quality_rules, secret_scan, suffix_dedup, vector_search
+from tieout.llm import (
+    byte_bpe, license_scan, line_dedup, near_dedup, packing, passage_dedup, pii_scan, quality_rules, resampling, secret_scan, suffix_dedup, vector_search,
+)
 from tieout.llm.tables import read_table
 
 
@@ -89,3 +91,14 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), carry=["doc_id"])
     fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
     return judged.select("doc_id", *(f"verdict.{c}" for c in fields))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document an earlier document already has."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select("doc_id", "lines.*", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents most like the benchmark texts, by rank, with the scores of all."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
