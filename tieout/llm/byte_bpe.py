@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from tieout.llm import blocks as B
 from tieout.llm import hashing
-from tieout.llm.tables import release_shuffles, stored, stored_by
+from tieout.llm.tables import free_name, release_shuffles, stored, stored_by
 
 #: The split pattern of the vocabulary, with white space as Unicode defines it.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?![^\p{White_Space}])|\p{White_Space}+"
@@ -85,8 +85,9 @@ def _blocks(docs: DataFrame, text: str) -> DataFrame:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with ``ids`` in place of ``text``: its token ids as little-endian unsigned 32-bit numbers."""
-    spark = docs.sparkSession
+    """``docs`` with ``ids`` (or its first free numbered form) in place of ``text``: its token ids
+    as little-endian unsigned 32-bit numbers."""
+    spark, ids = docs.sparkSession, free_name(docs.drop(text), ids)
     shared = spark.sparkContext.broadcast(ranks)  # as large as the vocabulary, whatever the corpus
     blocks = _blocks(docs, text)
     listed = blocks.agg({"n_words": "sum"}).first()[0] or 0
@@ -149,12 +150,12 @@ def _bucket(words: pa.Array, n_buckets: int) -> np.ndarray:
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """``docs`` with a column of the bytes that ``ids`` stand for.
+    """``docs`` with a column ``decoded`` (or its first free numbered form) of the bytes that ``ids`` stand for.
 
     The table from ids to bytes is as large as the vocabulary, so each task joins
     its rows with a copy of it. An id outside the vocabulary is an error.
     """
-    size = max(ranks.values(), default=-1) + 1
+    size, decoded = max(ranks.values(), default=-1) + 1, free_name(docs, decoded)
     tokens = [b""] * size
     for token, rank in ranks.items():
         tokens[rank] = token

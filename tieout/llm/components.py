@@ -40,6 +40,8 @@ def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     Only the groups' roots are searched again, so later links cost what they change.
     """
     end = lambda name: groups.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
-    between = links.join(end("a"), "a").join(end("b"), "b")
+    between = stored(links.join(end("a"), "a").join(end("b"), "b").where("root_a <> root_b").select("root_a", "root_b").distinct(), "group-links")
+    if between.isEmpty():
+        return groups
     tops = components(between, "root_a", "root_b").withColumnRenamed("root", "top").withColumnRenamed("node", "root")
     return stored(groups.join(tops, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "groups")

@@ -6,8 +6,6 @@ values of its elements, so one running sum gives the hash of every window.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15 | 3
@@ -15,19 +13,23 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _BYTES = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=2)
-def _powers_up_to(exponent: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, _INVERSE):
-        steps = np.full(2**exponent, base, np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+_PIECE = 1 << 16
+
+
+def _table(base: int) -> np.ndarray:
+    steps = np.full(_PIECE, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
 
+_UP, _DOWN = _table(_BASE), _table(_INVERSE)
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _powers_up_to(max(16, (n + 1).bit_length()))
-    return up[: n + 1], down[: n + 1]
+
+def _jumps(base: int, n: int) -> np.ndarray:
+    """Powers of ``base`` at the beginning of each piece of n elements."""
+    steps = np.full(n // _PIECE + 1, pow(base, _PIECE, 2**64), np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,16 +39,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def _scaled(values: np.ndarray, base: int, table: np.ndarray, out: np.ndarray) -> None:
+    """Each value times the power of ``base`` at its place, piece by piece, as texts can be very long."""
+    for k, jump in enumerate(_jumps(base, len(values))):
+        part = out[k * _PIECE: (k + 1) * _PIECE]
+        np.multiply(values[k * _PIECE: (k + 1) * _PIECE], table[: len(part)], out=part)
+        part *= jump
+
+
 def _sums(values: np.ndarray) -> np.ndarray:
     out = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(len(values))[0][:-1], out=out[1:])
+    _scaled(values, _BASE, _UP, out[1:])
+    np.cumsum(out[1:], out=out[1:])
     return out
 
 
 def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of ``values[start:end]`` for many spans."""
     sums = _sums(values)
-    return mix((sums[ends] - sums[starts]) * _powers(len(values))[1][starts] + (ends - starts).astype(np.uint64))
+    back = _DOWN[starts % _PIECE] * _jumps(_INVERSE, len(values))[starts // _PIECE]
+    return mix((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
 
 
 def windows(values: np.ndarray, size: int) -> np.ndarray:
@@ -54,8 +66,9 @@ def windows(values: np.ndarray, size: int) -> np.ndarray:
     if len(values) < size:
         return np.zeros(0, np.uint64)
     sums = _sums(values)
-    n = len(values) - size + 1
-    return mix((sums[size:] - sums[:n]) * _powers(len(values))[1][:n])
+    found = sums[size:] - sums[: len(values) - size + 1]
+    _scaled(found, _INVERSE, _DOWN, found)
+    return mix(found)
 
 
 def of_bytes(data: np.ndarray) -> np.ndarray:

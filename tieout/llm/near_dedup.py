@@ -42,13 +42,15 @@ from pyspark.sql import functions as F
 from tieout.llm import blocks as B
 from tieout.llm import hashing
 from tieout.llm.components import merged
-from tieout.llm.tables import free_name, release_shuffles, stored
+from tieout.llm.tables import free_name, release_shuffles, stored, stored_by
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 4
 SET_BITS = 40
 CHUNK = 1024
-FEW = 20  # texts that are compared with each other rather than with a centre; doubles each round
+FEW = 100  # texts that are compared with each other rather than with a centre; doubles each round
+#: Registers in which linked texts agree at least: by chance, one pair in 10 million at the threshold has fewer.
+SLACK = 0.25
 IN_WORD = np.array([c >= 128 or chr(c).isalnum() or c == 95 for c in range(256)])
 
 
@@ -96,7 +98,7 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _signatures(docs: DataFrame, doc_id: str, text: str, key: str | None) -> DataFrame:
-    """Per row: a ``row`` number (``key``, or else a new one), ``doc``, two hashes of its words, ``bands`` and its shingle ``set``."""
+    """Per row: a ``row`` number (``key``, or else a new one), ``doc``, two hashes of its words, ``bands``, a byte of each register (``marks``) and its shingle ``set``."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
@@ -111,17 +113,19 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, key: str | None) -> Dat
                 at = np.searchsorted(owner, np.arange(n + 1))
                 sets = [B.pack_array(keys[a:b]) if b > a else None for a, b in zip(at[:-1], at[1:])]
                 yield pa.RecordBatch.from_pydict({
+                    "marks": pa.array([x.tobytes() for x in (winner >> np.uint64(56)).astype(np.uint8)], pa.binary()),
                     "row": part.column(2) if key else np.arange(row, row + n), "doc": part.column(0).cast(pa.int64()), "h1": whole[0].view(np.int64), "h2": whole[1].view(np.int64),
                     "bands": pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64))), "set": pa.array(sets, pa.binary())})
                 row += n
 
     columns = [F.col(f"`{doc_id}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"), *([F.col(f"`{key}`").alias("row")] if key else [])]
-    return docs.select(*columns).mapInArrow(sign, "row long, doc long, h1 long, h2 long, bands array<long>, set binary")
+    return docs.select(*columns).mapInArrow(sign, "marks binary, row long, doc long, h1 long, h2 long, bands array<long>, set binary")
 
 
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    one = lambda name: sets.select(F.col("row").alias(name), F.col("set").alias(f"set_{name}"))
-    return pairs.join(one("b"), "b").join(one("a"), "a").select("a", "b", "set_a", "set_b")
+def _joined(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """``pairs`` of rows a and b with ``column`` of both. ``texts`` is laid out by row, so only pairs move."""
+    one = lambda name: texts.select(F.col("row").alias(name), F.col(column).alias(f"of_{name}"))
+    return pairs.select("a", "b").join(one("b"), "b").join(one("a"), "a").select("a", "b", "of_a", "of_b")
 
 
 def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -132,29 +136,39 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield held, B.unpack_array(y, np.uint64)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` of rows a and b with the exact Jaccard ``similarity`` of their shingle sets,
-    how many shingles they have in ``common`` and how many b has, its ``size``."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plausible(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``pairs`` without those whose registers rule a link out, before any set of shingles moves."""
+    least = int((threshold - SLACK) * BANDS * ROWS)
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)) for x, y in _unpacked(batch)]
-            common, first, size = np.array(found, np.int64).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(common / (first + size - common)), pa.array(common), pa.array(size)], ["a", "b", "similarity", "common", "size"])
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for k in (2, 3))
+            yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(axis=1) >= least))
 
-    return _with_sets(pairs, sets).mapInArrow(measure, "a long, b long, similarity double, common long, size long")
+    return _joined(pairs, texts, "marks").mapInArrow(agree, "a long, b long")
 
 
-def _added(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The first shingles of b that a lacks, in order of their hashes: as many as b can lack of a linked text, and one."""
-    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``pairs`` with the exact Jaccard ``similarity`` of their shingle sets, how many shingles they
+    have in ``common`` and how many b has, its ``size``.
+
+    ``added`` holds the first shingles of b that a lacks, in order of their hashes: as many as
+    b can lack of a linked text, and one."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [np.setdiff1d(y, x, assume_unique=True)[: int((1 - threshold) * len(y) + 1e-9) + 1] for x, y in _unpacked(batch)]
-            at = np.repeat(np.arange(len(own)), [len(x) for x in own])
-            shingle = np.concatenate([*own, np.zeros(0, np.uint64)]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(shingle)], ["a", "b", "shingle"])
+            found, own = [], []
+            for x, y in _unpacked(batch):
+                new = np.setdiff1d(y, x, assume_unique=True)
+                found.append((len(y) - len(new), len(x), len(y)))
+                own.append(new[: int((1 - threshold) * len(y) + 1e-9) + 1])
+            common, first, size = np.array(found, np.int64).reshape(-1, 3).T
+            at = pa.array(np.cumsum([0, *map(len, own)]), pa.int32())
+            added = pa.ListArray.from_arrays(at, pa.array(np.concatenate([*own, np.zeros(0, np.uint64)]).astype(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(common / (first + size - common)), pa.array(common), pa.array(size), added],
+                ["a", "b", "similarity", "common", "size", "added"])
 
-    return _with_sets(pairs, sets).mapInArrow(differ, "a long, b long, shingle long")
+    return _joined(pairs, texts, "set").mapInArrow(measure, "a long, b long, similarity double, common long, size long, added array<long>")
 
 
 def _parts_of_centre(placed: DataFrame, threshold: float) -> DataFrame:
@@ -188,14 +202,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     banded = stored(banded.join(sizes, "bucket"), "shared-bands")
     release_shuffles(spark)
     fame = stored(banded.groupBy("row").agg(F.sum("size").alias("fame")), "shared-counts")
-    sets = stored(rows.join(fame, "row").select("row", "set"), "candidate-sets")
+    texts = stored_by(rows.join(fame, "row").select("row", "marks", "set").repartition("row"), "row", "candidate-texts")
     groups = fame.select(F.col("row").alias("node"), F.col("row").alias("root"))
     buckets, links, few = banded.select("bucket", "row"), None, FEW
     while True:
         # one order of the texts for all rounds: each round's centres come later in it, so rounds end
         centres = buckets.join(fame, "row").groupBy("bucket").agg(F.max(F.struct("fame", (-F.col("row")).alias("row"))).alias("top"))
         pairs = buckets.join(centres, "bucket").select((-F.col("top.row")).alias("a"), F.col("row").alias("b")).where("a <> b").distinct()
-        near = stored(_compared(pairs, sets), "compared")
+        near = stored(_compared(pairs, texts, threshold), "compared")
         found = near.where(F.col("similarity") >= threshold).select("a", "b")
         links = found if links is None else links.unionAll(found)
         groups = merged(groups, links)
@@ -207,7 +221,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         placed = stored(placed.join(mixed, "a"), "mixed-groups")
         if placed.isEmpty():
             break
-        shared = _added(placed.select("a", "b"), sets, threshold).join(placed.select("a", "b", "root"), ["a", "b"])
+        shared = placed.select("a", "b", "root", F.explode("added").alias("shingle"))
         shared = stored(shared.select(F.xxhash64("a", "shingle").alias("bucket"), F.col("b").alias("row"), "root"), "added-shingles")
         several = shared.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low < high")
         shared = stored(shared.join(several.select("bucket", "size"), "bucket"), "next-buckets")
@@ -215,7 +229,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         x, y = (shared.where(F.col("size") <= few).alias(name) for name in "xy")
         pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.row") < F.col("y.row")) & (F.col("x.root") != F.col("y.root")))
         direct = pairs.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).unionAll(_parts_of_centre(placed, threshold)).distinct()
-        more = stored(_compared(direct, sets), "compared-directly")
+        direct = stored(_plausible(direct, texts, threshold), "plausible-pairs")
+        more = stored(_compared(direct, texts, threshold).drop("added"), "compared-directly")
         links = more.where(F.col("similarity") >= threshold).select("a", "b")
         few *= 2
 

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from tieout.llm import blocks as B
 from tieout.llm import hashing
-from tieout.llm.tables import release_shuffles, stored
+from tieout.llm.tables import free_name, release_shuffles, stored
 
 IN_WORD = np.array([c != 32 and not 9 <= c <= 13 for c in range(256)])
 REPEATED, CHAINED = 1, 2
@@ -95,8 +95,9 @@ def _chained(group: np.ndarray, notes: np.ndarray, first: np.ndarray, last: np.n
 
 def remove_passages(docs: DataFrame, text: str = "text", length: int = 35, counts: str = "words") -> DataFrame:
     """``docs`` with ``text`` without the words of passages of ``length`` words or more that
-    occur anywhere else, and a struct ``counts`` with ``n_words`` and ``n_removed``."""
-    spark = docs.sparkSession
+    occur anywhere else, and a struct ``counts`` (or its first free
+    numbered form) with ``n_words`` and ``n_removed``."""
+    spark, counts = docs.sparkSession, free_name(docs, counts)
     blocks = B.text_blocks(docs, text)
     n_buckets = B.bucket_count(blocks, EDGES)
 

@@ -2,7 +2,7 @@
 
 Three kinds stand for themselves: a value assigned to a telling name (``assign``), a
 cloud access key id (``access``) and a long hexadecimal string (``hex``). Weaker signs
-are everywhere in clean text: a user name, a long random-looking string, an address.
+are everywhere in clean text: a user name, a long string of letters and digits, an address.
 They are reported only where complementary parts meet within ``SCOPE`` characters:
 
 * ``weak_secret`` with an identifier or an endpoint,
@@ -31,7 +31,7 @@ KINDS = (
     ("assign", ASSIGN, 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]++", 0, 24),
-    ("weak_secret", r"""(?i:\b(?:pwd|pass|auth|bearer|private_?key|access_?key|credentials?))["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+|[A-Za-z0-9+/]{40,}+=*""", 0, 10),
+    ("weak_secret", r"""(?i:\b(?:pwd|pass|auth|bearer|private_?key|access_?key|credentials?))["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+|(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]{40,}+=*""", 0, 10),
     ("weak_id", r"""(?i:\b(?:user(?:name|_?id)?|login|client_?id|key_?id|account_?id))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@+/_.=-]+""", 0, 6),
     ("endpoint", r"""\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""", 0, 10),
 )
@@ -73,7 +73,8 @@ def spans(rows: DataFrame, row: str, hits: str) -> DataFrame:
 
     stretch = F.floor(F.col("start") / SCOPE)
     near = parts.select("row", F.explode(F.sequence(stretch - 1, F.floor(F.col("end") / SCOPE) + 1)).alias("stretch"), F.col("kind").alias("k"), F.col("start").alias("s"), F.col("end").alias("e"))
-    met = weak.withColumn("stretch", stretch).join(near, ["row", "stretch"]).where((F.col("s") < F.col("end") + SCOPE) & (F.col("e") > F.col("start") - SCOPE))
+    # a weak part can be longer than the scope, and its partner may stand at either end
+    met = weak.withColumn("stretch", F.explode(F.sequence(stretch, F.floor(F.col("end") / SCOPE)))).join(near, ["row", "stretch"]).where((F.col("s") < F.col("end") + SCOPE) & (F.col("e") > F.col("start") - SCOPE))
     apart = (F.col("e") <= F.col("start")) | (F.col("s") >= F.col("end"))
     has = lambda *kinds: F.max(apart & F.col("k").isin(*kinds))
     met = met.groupBy("row", "kind", "start", "end").agg(

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from tieout.llm import blocks as B
 from tieout.llm import hashing
-from tieout.llm.tables import release_shuffles
+from tieout.llm.tables import free_name, release_shuffles
 
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
@@ -89,14 +89,14 @@ def _tied(group: np.ndarray, notes: np.ndarray, first: np.ndarray, last: np.ndar
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50, spans: str = "removed", whole: bool = False) -> DataFrame:
-    """``docs`` with ``text``, as bytes, without what earlier documents have, and a struct ``spans``:
+    """``docs`` with ``text``, as bytes, without what earlier documents have, and a struct ``spans`` (or its first free numbered form):
     ``n_bytes`` of the whole text, ``starts`` and ``ends`` of the removed runs, in bytes.
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a
     document with a smaller id. Strings are judged on the texts as given. With ``whole``,
     a character goes only if all its bytes do, and ``text`` stays a string.
     """
-    spark = docs.sparkSession
+    spark, spans = docs.sparkSession, free_name(docs, spans)
     blocks = B.text_blocks(docs, text, order=doc_id)
     release_shuffles(spark)
     bits, few, many = B.key_bits(blocks), B.bucket_count(blocks, SAMPLED), B.bucket_count(blocks, SUFFIXES)

@@ -18,7 +18,7 @@ from tieout.llm import blocks as B
 from tieout.llm import hashing
 
 SPACE, LETTER, DIGIT, OTHER = range(4)
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 250_000  # about 10 MB with their ids
 END = "</w>"
 #: Endings that the vocabulary splits off after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
