@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept. Its result is written to the
 shared work folder and read again, so a lost executor never sends the job back further
 than the stage it is in.
+
+Defined cases: a null or empty text fails the quality rules; repeated rows are near-duplicates
+of each other, so one stays; extra columns pass through up to packing, whatever their
+names; an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm import near_dedup, packing, quality_rules, secret_scan, suffix_dedup
-from tieout.llm.tables import read_table, release_shuffles, stored
+from tieout.llm.tables import free_name, read_table, release_shuffles, stored
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -22,8 +26,9 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    judged = quality_rules.judge(docs, read_table(spark, sf_dir, "labels"), verdict="_verdict")
-    return judged.where("_verdict.kept").drop("_verdict")
+    verdict = free_name(docs, "verdict")
+    judged = quality_rules.judge(docs, read_table(spark, sf_dir, "labels"), verdict=verdict)
+    return judged.where(f"{verdict}.kept").drop(verdict)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _recounted(suffix_dedup.remove_repeats(docs, spans="_removed", whole=True).drop("_removed"))
+    spans = free_name(docs, "removed")
+    return _recounted(suffix_dedup.remove_repeats(docs, spans=spans, whole=True).drop(spans))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
