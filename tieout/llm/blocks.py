@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.llm.tables import stored, stored_by
+from tieout.llm.tables import free_memory, stored, stored_by
 
 BLOCK_BYTES = 2 << 20
 BUCKET_KEYS = 2 << 20
@@ -185,7 +185,12 @@ def leading(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 def with_answers(blocks: DataFrame, answers: DataFrame, each: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:
     """``each(block, its answers)`` for every block."""
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(each, schema)
+    def one(block: pa.Table, own: pa.Table) -> pa.Table:
+        out = each(block, own)
+        free_memory()
+        return out
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(one, schema)
 
 
 REMOVED = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("ends", T.ArrayType(T.LongType()))])

@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from tieout.llm import blocks as B
 from tieout.llm import hashing
 from tieout.llm.components import merged
-from tieout.llm.tables import free_name, release_shuffles, stored, stored_by
+from tieout.llm.tables import free_memory, free_name, release_shuffles, stored, stored_by
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 4
@@ -117,6 +117,7 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, key: str | None) -> Dat
                     "row": part.column(2) if key else np.arange(row, row + n), "doc": part.column(0).cast(pa.int64()), "h1": whole[0].view(np.int64), "h2": whole[1].view(np.int64),
                     "bands": pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64))), "set": pa.array(sets, pa.binary())})
                 row += n
+        free_memory()
 
     columns = [F.col(f"`{doc_id}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"), *([F.col(f"`{key}`").alias("row")] if key else [])]
     return docs.select(*columns).mapInArrow(sign, "marks binary, row long, doc long, h1 long, h2 long, bands array<long>, set binary")

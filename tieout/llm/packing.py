@@ -27,8 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.tables import release_shuffles, stored
-from tieout.llm.word_bpe import WordBpe
+from tieout.llm.tables import free_memory, release_shuffles, stored
+from tieout.llm.word_bpe import encoder
 
 LENGTH, SLICE = 4096, 256
 CHUNK_BYTES = 2 << 20
@@ -41,7 +41,7 @@ def tokenized(docs: DataFrame, vocabulary: str, doc_id: str, text: str, source:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())  # as large as the vocabulary
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, chunk = WordBpe(shared.value), TaskContext.get().partitionId() << 32
+        bpe, chunk = encoder(shared.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
             cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1 if len(ends) else []
@@ -124,6 +124,7 @@ def pack(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "
             yield pa.RecordBatch.from_pydict({
                 "slice": pa.array(s, pa.int64()), "doc": batch.column(0).take(k), "queue": batch.column(1).take(k), "place": pa.array(place, pa.int64()),
                 "start": pa.array(start, pa.int64()), "length": pa.array(size, pa.int64()), "doc_tokens": batch.column(4).take(k), "ids": pa.array(ids, pa.binary())})
+        free_memory()
 
     def fill(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("queue", "ascending"), ("place", "ascending")])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import time
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.sources.workdir import fresh_dir
@@ -62,3 +64,15 @@ def release_shuffles(spark: SparkSession) -> None:
         gc.collect()
         spark.sparkContext._jvm.System.gc()
         time.sleep(0.5)
+
+
+def free_memory() -> None:
+    """Give what a finished task has freed back to the system.
+
+    Python workers outlive their tasks, and allocators keep freed memory for the next one;
+    the JVM of the same executor may need it first.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)

@@ -37,7 +37,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordBpe:
-    """One task's encoder; ``file`` is the text of a ``tokenizers`` vocabulary."""
+    """An encoder; ``file`` is the text of a ``tokenizers`` vocabulary."""
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_str(file)
@@ -120,3 +120,9 @@ class WordBpe:
         which = place[which]
         ids, after = B.gather(self.codes, self.starts[which], self.sizes[which])
         return ids, after[np.searchsorted(starts, at)]
+
+
+@lru_cache(maxsize=1)
+def encoder(file: str) -> WordBpe:
+    """The encoder of a Python worker, which keeps it from task to task."""
+    return WordBpe(file)
