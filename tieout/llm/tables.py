@@ -5,11 +5,12 @@ from __future__ import annotations
 import ctypes
 import gc
 import time
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.sources.workdir import fresh_dir
+from tieout.sources.workdir import fresh_dir, remove_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +27,26 @@ def free_name(df: DataFrame, base: str) -> str:
     return name
 
 
+_open: list[list[tuple[str, str | None]]] = []  # what each unfinished call of settled() has written
+
+
+def settled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``build`` returns, stored; the work tables that were written for it are removed."""
+    _open.append([])
+    try:
+        out = build()
+        made = _open[-1]
+    finally:
+        _open.pop()
+    spark = out.sparkSession
+    out = stored(out, name)
+    for path, table in made:
+        if table:
+            spark.sql(f"DROP TABLE {table}")
+        remove_dir(spark, path)
+    return out
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder that all executors share, and read back.
 
@@ -33,6 +54,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     tasks it ran.
     """
     path = fresh_dir(df.sparkSession, name)
+    if _open:
+        _open[-1].append((path, None))
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -46,6 +69,8 @@ def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_dir(spark, name)
     table = "work_" + path.rpartition("-")[2]
+    if _open:
+        _open[-1].append((path, table))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer = df.write.option("compression", "zstd").option("path", path)
     writer.bucketBy(n, key).saveAsTable(table)
