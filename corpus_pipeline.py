@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before it kept. Its result is written to the
-shared work folder and read again, so a lost executor never sends the job back further
+Each stage takes the documents that the one before it kept, and leaves nothing but its
+result in the shared work folder. That result is written and read again, so a lost executor never sends the job back further
 than the stage it is in.
 
 Defined cases: a null or empty text fails the quality rules; repeated rows are near-duplicates
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm import near_dedup, packing, quality_rules, secret_scan, suffix_dedup
-from tieout.llm.tables import free_name, read_table, release_shuffles, stored
+from tieout.llm.tables import free_name, read_table, release_shuffles, settled, stored
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -27,21 +27,21 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     verdict = free_name(docs, "verdict")
-    judged = quality_rules.judge(docs, read_table(spark, sf_dir, "labels"), verdict=verdict)
-    return judged.where(f"{verdict}.kept").drop(verdict)
+    judged = lambda: quality_rules.judge(docs, read_table(spark, sf_dir, "labels"), verdict=verdict)
+    return settled(lambda: judged().where(f"{verdict}.kept").drop(verdict), "good-texts")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return near_dedup.drop_near_duplicates(docs)
+    return settled(lambda: near_dedup.drop_near_duplicates(docs), "distinct-texts")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     spans = free_name(docs, "removed")
-    return _recounted(suffix_dedup.remove_repeats(docs, spans=spans, whole=True).drop(spans))
+    return settled(lambda: _recounted(suffix_dedup.remove_repeats(docs, spans=spans, whole=True).drop(spans)), "cut-texts")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _recounted(secret_scan.mask_secrets(docs))
+    return settled(lambda: _recounted(secret_scan.mask_secrets(docs)), "masked-texts")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
