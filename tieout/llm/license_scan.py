@@ -4,11 +4,15 @@ A notice and a text are compared as sets of three-word shingles. A window of the
 text, as long as the notice, matches if it holds ``CONTAINED`` of the notice's
 shingles.
 
-Most of a corpus is ruled out first, without loss: of each notice a few rare words
-are *anchors*, chosen until so many shingles hold one that a window without any can't
-reach ``CONTAINED``. Texts with an anchor look up each of their shingles among the
-notices'. Notices of which a text has too few shingles are dropped; for the others,
-the shingles in each window are counted exactly.
+1. Most of a corpus is ruled out first, without loss: of each notice a few rare words
+   are *anchors*, chosen until so many shingles hold one that a window without any can't
+   reach ``CONTAINED``. Only pieces of text with an anchor go on.
+2. MinHash bands retrieve notices: every window, at each length that notices have, gives its
+   smallest shingle under each of ``BANDS`` hash functions and meets the notices with
+   the same one. A window that holds a share c of a notice has the same smallest
+   shingle with chance c / (2 - c), so one that matches is missed by all bands with
+   a chance of at most 3 ** -``BANDS``, about 1 in 6,500; an exact notice never is.
+3. The shingles of the notices retrieved are counted exactly in each window of the piece.
 
 Everything is Spark's own expressions and joins. The notices are a bounded table, as is
 their join's broadcast side.
@@ -119,6 +123,8 @@ NOTICES = (
 )
 WORD = r"[\p{L}\p{N}]+"
 SHINGLE, CONTAINED = 3, 0.8
+#: Hash functions, each a band of its own, and the number of windows that begin in one piece of text.
+BANDS, PIECE = 8, 64
 #: Words of notices that are frequent in any text; they are anchors only if nothing else is left.
 FREQUENT = frozenset("a above all and any appear are as at be by copy covered damages distribute express for form free from general granted has held hereby in international is its later may mit modify no not obtaining of option or organization person products public provided published purpose released rights source specific subject terms that the this to under universal use used version want will with without work written you".split())
 
@@ -148,24 +154,61 @@ def _shingles(words):
 def _templates(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
     rows = [(k, name, _words(text)) for k, (name, text) in enumerate(notices) if len(_words(text)) >= SHINGLE]
     table = spark.createDataFrame(rows, "notice int, license string, words array<string>")
-    table = table.select("notice", "license", F.size("words").alias("n_words"), F.array_distinct(_shingles(F.col("words"))).alias("wanted"))
-    return table.select("notice", "license", "n_words", F.size("wanted").alias("wanted"), F.explode("wanted").alias("shingle"))
+    return table.select("notice", "license", F.size("words").alias("n_words"), F.array_distinct(_shingles(F.col("words"))).alias("shingles"))
+
+
+def _banded(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each band, with its hashes of the ``shingles``."""
+    rows = rows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+    return rows.withColumn("hashes", F.transform("shingles", lambda s: F.xxhash64("band", s)))
+
+
+def _window_bands(pieces: DataFrame, lengths: list[int]) -> DataFrame:
+    """``band``, ``n_words`` and ``least``, the smallest hash, of all windows of the given lengths in words."""
+    def smaller(column: str, apart: int):
+        return F.transform(column, lambda x, i: F.least(x, F.get(F.col(column), i + apart)))
+
+    # the smallest of 2, 4, 8 ... hashes in a row; two such runs cover any other length
+    rows, run = _banded(pieces).withColumnRenamed("hashes", "least_1"), 1
+    while 2 * run <= max(lengths) - SHINGLE + 1:
+        rows, run = rows.withColumn(f"least_{2 * run}", smaller(f"least_{run}", run)), 2 * run
+
+    def windows(n_words: int):
+        n = n_words - SHINGLE + 1
+        run = 1 << (n.bit_length() - 1)
+        least = F.slice(smaller(f"least_{run}", n - run), 1, F.greatest(F.size("shingles") - n + 1, F.lit(0)))
+        return F.struct(F.lit(n_words).alias("n_words"), F.array_distinct(least).alias("least"))
+
+    rows = rows.select("row", "start", "band", F.explode(F.array(*map(windows, lengths))).alias("w"))
+    return rows.select("row", "start", "band", "w.n_words", F.explode("w.least").alias("least"))
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """One row for each notice found: ``doc_id``, ``license``, ``first_word`` (from 0), ``n_words``,
     ``contained`` (the share of its shingles there) and ``found``, the words."""
-    t, pattern = F.lower(F.col(f"`{text}`")), r"(?<![\p{L}\p{N}])(?:" + "|".join(anchors(notices)) + r")(?![\p{L}\p{N}])"
+    templates, rare = _templates(docs.sparkSession, notices), anchors(notices)
+    lengths = sorted({n for n in (len(_words(t)) for _, t in notices) if n >= SHINGLE}) or [SHINGLE]
+    t, pattern = F.lower(F.col(f"`{text}`")), r"(?<![\p{L}\p{N}])(?:" + "|".join(rare) + r")(?![\p{L}\p{N}])"
     held = docs.select(F.col(f"`{doc_id}`").alias("doc"), t.alias("t")).where(F.rlike("t", F.lit(pattern)))
     held = stored(held.select(F.monotonically_increasing_id().alias("row"), "doc", F.regexp_extract_all("t", F.lit(WORD), F.lit(0)).alias("words")), "license-texts")
-    hits = held.select("row", F.size("words").alias("size"), _shingles(F.col("words")).alias("shingles")).select("row", "size", F.posexplode("shingles").alias("at", "shingle"))
-    hits = stored(hits.join(F.broadcast(_templates(docs.sparkSession, notices)), "shingle"), "license-shingles")
-    enough = lambda n: n >= F.col("wanted") * CONTAINED - 1e-9
-    likely = hits.groupBy("row", "notice", "wanted").agg(F.count_distinct("shingle").alias("n")).where(enough(F.col("n")))
-    # the windows that hold a shingle
-    low, high = F.greatest(F.col("at") - F.col("n_words") + SHINGLE, F.lit(0)), F.least(F.col("at"), F.col("size") - F.col("n_words"))
-    windows = hits.join(likely.select("row", "notice"), ["row", "notice"]).where(low <= high).withColumn("first_word", F.explode(F.sequence(low, high)))
-    met = windows.groupBy("row", "first_word", "notice", "license", "n_words", "wanted").agg(F.count_distinct("shingle").alias("n")).where(enough(F.col("n")))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(PIECE))
+    cut = F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice("words", s + 1, PIECE + max(lengths) - 1).alias("words")))
+    cut = F.filter(cut, lambda p: F.arrays_overlap(p["words"], F.array(*map(F.lit, rare)).cast("array<string>")))
+    pieces = held.select("row", F.size("words").alias("size"), F.explode(cut).alias("p"))
+    pieces = stored(pieces.select("row", "size", "p.start", _shingles(F.col("p.words")).alias("shingles")), "license-pieces")
+
+    bands = _banded(templates).select("notice", "n_words", "band", F.array_min("hashes").alias("least"))
+    retrieved = _window_bands(pieces, lengths).join(F.broadcast(bands), ["band", "n_words", "least"]).select("row", "start", "notice").distinct()
+
+    wanted = templates.select("notice", "license", "n_words", F.size("shingles").alias("wanted"), F.explode("shingles").alias("shingle"))
+    hits = pieces.select("row", "size", "start", F.posexplode("shingles").alias("at", "shingle")).join(F.broadcast(wanted), "shingle")
+    hits = hits.join(retrieved, ["row", "start", "notice"]).withColumn("at", F.col("start") + F.col("at"))
+    # the windows that begin in the piece and hold the shingle
+    low, high = F.greatest(F.col("at") - F.col("n_words") + SHINGLE, "start"), F.least("at", F.col("size") - F.col("n_words"), F.col("start") + PIECE - 1)
+    windows = hits.where(low <= high).withColumn("first_word", F.explode(F.sequence(low, high)))
+    met = windows.groupBy("row", "first_word", "notice", "license", "n_words", "wanted").agg(F.count_distinct("shingle").alias("n"))
+    met = met.where(F.col("n") >= F.col("wanted") * CONTAINED - 1e-9)
     best = _best(met.withColumn("contained", F.col("n") / F.col("wanted"))).groupBy("row").agg(F.collect_list("match").alias("matches"))
     found = lambda m: F.array_join(F.slice("words", m["first_word"] + 1, m["n_words"]), " ")
     best = held.join(best, "row").select("doc", F.explode(F.transform("matches", lambda m: F.struct(m.alias("match"), found(m).alias("found")))).alias("x"))

@@ -8,10 +8,12 @@ Every run of ``length`` words is an edge of the graph; it leads from its first
    repeated edge, and if that one always follows it. Chains of such edges have no
    branch and become one path each, so a page that is copied a thousand times is
    a few paths with a thousand places instead of as many edges as it has words.
-3. Spark joins bring the places of equal paths together. Paths found in at least
-   two places are removed there, by the coordinates of their source.
+3. By the coordinates of its source, each place of a path gives a digest of the words
+   that stand there. Joins bring the places of equal paths together; only where
+   another place has the same words are they removed.
 
-Edges are compared by 64-bit hashes. Words are runs of characters other than
+Edges are found by 64-bit hashes, which a large corpus makes collide now and then; the
+digests keep such chance matches from removing text. Words are runs of characters other than
 space and the five ASCII control characters from tab to carriage return; they are
 compared unchanged.
 
@@ -23,6 +25,8 @@ pass through.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,7 +43,7 @@ REPEATED, CHAINED = 1, 2
 EDGES = 0.2
 NOTHING, MANY = 0, 1
 
-PATHS = "path long, block long, first_word long, n_edges long"
+PATHS = "path long, digest long, block long, first_word long, n_edges long"
 COUNTS = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
 
@@ -76,6 +80,14 @@ class _Words:
         after[:-1][joined], before[1:][joined] = short[1:][joined], short[:-1][joined]
         return before, after
 
+    def digests(self, first: np.ndarray, n_edges: np.ndarray) -> np.ndarray:
+        """A number for the words of each path, whatever stands between them."""
+        data, out = self.data.tobytes(), np.zeros(len(first), np.int64)
+        begins, ends = self.starts[first], self.ends[first + n_edges + self.length - 2]
+        for k, (a, b) in enumerate(zip(begins.tolist(), ends.tolist())):
+            out[k] = int.from_bytes(blake2b(b" ".join(data[a:b].split()), digest_size=8).digest(), "little", signed=True)
+        return out
+
 
 def _one_or_many(group: np.ndarray, n: int, value: np.ndarray) -> np.ndarray:
     """The value that all members of a group share, or MANY."""
@@ -126,14 +138,16 @@ def remove_passages(docs: DataFrame, text: str = "text", length: int = 35, count
         begins = np.ones(len(first), bool)
         begins[1:] = (np.diff(first) != 1) | ((marks[1:] & 1) == 0) | ((marks[:-1] & 2) == 0)
         at = np.flatnonzero(begins)
+        n_edges = np.diff(np.append(at, len(first)))
         return pa.table({
-            "path": keys[which[at]].view(np.int64), "block": np.full(len(at), own.block, np.int64),
-            "first_word": first[at].astype(np.int64), "n_edges": np.diff(np.append(at, len(first))).astype(np.int64)})
+            "path": keys[which[at]].view(np.int64), "digest": own.digests(first[at], n_edges), "block": np.full(len(at), own.block, np.int64),
+            "first_word": first[at].astype(np.int64), "n_edges": n_edges.astype(np.int64)})
 
     paths = stored(B.with_answers(blocks, repeated.unionByName(chained), compact, PATHS), "passage-paths")
     release_shuffles(spark)
-    places = paths.groupBy("path").agg(F.count("*").alias("n_places")).where("n_places > 1")
-    found = paths.join(places, "path").select("block", "first_word", "n_edges")
+    # paths whose words stand nowhere else are few, so a path with many places isn't gathered in one task
+    chance = paths.groupBy("path", "digest").agg(F.count("*").alias("n_places")).where("n_places = 1")
+    found = paths.join(chance, ["path", "digest"], "left_anti").select("block", "first_word", "n_edges")
 
     def remove(block: pa.Table, spans: pa.Table) -> pa.Table:
         own = _Words(block, text, length)
