@@ -145,9 +145,10 @@ def remove_passages(docs: DataFrame, text: str = "text", length: int = 35, count
 
     paths = stored(B.with_answers(blocks, repeated.unionByName(chained), compact, PATHS), "passage-paths")
     release_shuffles(spark)
-    # paths whose words stand nowhere else are few, so a path with many places isn't gathered in one task
+    # Paths whose words stand nowhere else are few. Stored, their size is known, and Spark sends them
+    # to the others instead of gathering all places of a path in one task.
     chance = paths.groupBy("path", "digest").agg(F.count("*").alias("n_places")).where("n_places = 1")
-    found = paths.join(chance, ["path", "digest"], "left_anti").select("block", "first_word", "n_edges")
+    found = paths.join(stored(chance.select("path", "digest"), "passage-chance"), ["path", "digest"], "left_anti").select("block", "first_word", "n_edges")
 
     def remove(block: pa.Table, spans: pa.Table) -> pa.Table:
         own = _Words(block, text, length)
