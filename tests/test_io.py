@@ -131,3 +131,18 @@ def test_malformed_csv_row_fails(spark, scratch_dir):
         fh.write("RMT-2,ACCT-2,B0001,2026-01-15,ten,2026-01-16T02:00:00+00:00\n")
     with pytest.raises(Exception):
         sinks.read_csv(spark, path, RAW_SCHEMAS["remits"]).collect()
+
+
+def test_fingerprint_tells_tables_apart_without_a_shuffle_of_rows(spark):
+    from tieout.sources import sinks
+
+    schema = "id string, kind string, paid double, owed double"
+    rows = [("a", None, 1.0, None), ("b", "x", 2.0, 3.0), ("b", "x", 2.0, 3.0)]
+    table = lambda r: spark.createDataFrame(r, schema)
+    same = lambda r: sinks.same_multiset(table(rows), table(r)).first()
+    assert same([rows[1], ("a", "", 1.0, None), rows[2]]).asDict() == {"rows": 3, "same": True}
+    for other in ([rows[0], rows[1]], [*rows, rows[1]], [rows[0], rows[0], rows[1]], [(None, "a", 1.0, None), *rows[1:]],
+                  [("a", None, None, 1.0), *rows[1:]], [("a", None, 1.01, None), *rows[1:]], []):
+        assert same(other)["same"] is False, other
+    plan = sinks.same_multiset(table(rows), table(rows))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
