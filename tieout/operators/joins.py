@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Joining, stacking and dealing out rows."""
 
 from __future__ import annotations
 
@@ -30,3 +30,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` over all of the session's shuffle partitions.
+
+    Without a number Spark merges partitions by their compressed size.  Ids compress to a
+    few bytes, so one task would then sort or count many millions of them in memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
