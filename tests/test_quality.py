@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.builders import Case, build
-from tieout.operators import quality
+from tieout.operators import quality, reconcile
 from tieout.plans.marts import Reconciled, quality_models
 
 
@@ -64,3 +64,12 @@ def test_failures_by_cycle_attribute_violations(spark):
     failing = {(x["batch_id"], x["rule_name"]) for x in per}
     assert ("B0002", "unique_key_stg_remits") in failing
     assert not any(b == "B0001" and n == "unique_key_stg_remits" for b, n in failing)
+
+
+def test_ids_and_keys_are_dealt_out_before_they_are_counted(spark):
+    r = Reconciled(build(spark, [Case("ACCT-1"), Case("ACCT-2", extra_remits=[140])]))
+    keys, ids = reconcile.summary_key_guard(r.staged), quality.check_unique(r.staged.payments, "payment_id")
+    assert [(x["table_name"], x["account_id"], x["rows"]) for x in keys.collect()] == [("remits", "ACCT-2", 2)]
+    for df in (keys, ids):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert "REPARTITION_BY_NUM" in plan, plan

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tieout.config import CHECKS, STATUSES, TOLERANCE
 from tieout.functions.columns import key_text
-from tieout.operators.joins import union_all
+from tieout.operators.joins import dealt_by, union_all
 from tieout.schemas import FEEDS, SUMMARIES, id_column
 
 
@@ -24,14 +24,13 @@ from tieout.schemas import FEEDS, SUMMARIES, id_column
 # Generic rules
 # --------------------------------------------------------------------------
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL values occurring more than once: (value, occurrences)."""
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+def check_unique(df: DataFrame, column: str, *within: str) -> DataFrame:
+    """Non-NULL values occurring more than once: (value, occurrences), for each ``within`` if given.
+
+    Nearly every value is a group of its own, so values are dealt out before they are counted.
+    """
+    values = df.where(F.col(column).isNotNull()).select(*within, F.col(column).alias("value"))
+    return dealt_by(values, "value").groupBy(*within, "value").agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
 
 
 def check_not_null(df: DataFrame, column: str, row_id: str) -> DataFrame:

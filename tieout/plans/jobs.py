@@ -393,11 +393,8 @@ def _judged(spark: SparkSession, raw_dir: str, judge: Callable[[Reconciled], Dat
 def check_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Repeated ids in each raw feed."""
     staged = _staged(spark, raw_dir)
-    parts = []
-    for t in FEEDS:
-        parts.append(quality.check_unique(staged.table(t), id_column(t)).select(
-            F.lit(t).alias("table_name"), F.col("value").alias("id_value"), "occurrences"))
-    return union_all(parts)
+    ids = union_all(staged.table(t).select(F.lit(t).alias("table_name"), F.col(id_column(t)).alias("id")) for t in FEEDS)
+    return quality.check_unique(ids, "id", "table_name").select("table_name", F.col("value").alias("id_value"), "occurrences")
 
 
 def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
