@@ -66,6 +66,21 @@ def test_failures_by_cycle_attribute_violations(spark):
     assert not any(b == "B0001" and n == "unique_key_stg_remits" for b, n in failing)
 
 
+def test_violations_carry_their_cycles_as_numbers(spark):
+    cycles = [f"B{n:04d}" for n in range(1, 71)]  # more than one long column can mark
+    r = Reconciled(build(spark, [Case("ACCT-1", batch="B0001"), Case("ACCT-2", batch="B0070")]))
+    m = quality_models(r)
+    ids = [("PMT-1", "A", c) for c in ("B0001", "B0065", "B0070")] + [("PMT-2", "A", "B0002"), ("PMT-3", "A", None), ("PMT-3", "A", None)]
+    m["stg_payments"] = spark.createDataFrame(ids, "payment_id string, account_id string, batch_id string")
+    m["dim_account"] = m["dim_account"].unionByName(m["dim_account"])
+    rule = [x for x in quality.rules() if x.name in ("unique_stg_payments_payment_id", "unique_dim_account_account_id")]
+    for given in (None, cycles):
+        v = quality.stack_violations(m, rule, with_cycles=True, cycles=given)
+        found = {x["violation"]: x["cycles"] for x in v.collect()}
+        assert found == {"PMT-1": ["B0001", "B0065", "B0070"], "PMT-3": [], "ACCT-1": None, "ACCT-2": None}
+        assert "collect_set" not in v._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ids_and_keys_are_dealt_out_before_they_are_counted(spark):
     r = Reconciled(build(spark, [Case("ACCT-1"), Case("ACCT-2", extra_remits=[140])]))
     keys, ids = reconcile.summary_key_guard(r.staged), quality.check_unique(r.staged.payments, "payment_id")
