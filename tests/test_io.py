@@ -42,6 +42,7 @@ def test_table_sink_round_trip_and_rerun(spark, sf_small, scratch_dir):
              for r in io_jobs.table_sink(spark, sf_small, scratch_dir).collect()}
     counts = {name: df.count() for name, df in load_feeds(spark, sf_small).items()}
     assert first == again
+    assert glob.glob(os.path.join(scratch_dir, "csv", "payments.csv", "*.csv.gz"))
     for (name, fmt), n in first.items():
         assert n == counts[name], (name, fmt)
 
