@@ -34,3 +34,8 @@ def test_zero_out_shuffles_the_ledgers_once(spark, sf_small):
     ledger_exchanges = [line for line in text.splitlines()
                         if "Exchange hashpartitioning(check_name" in line]
     assert len(ledger_exchanges) <= 2  # the stacked ledgers, and the small resolved targets
+
+
+def test_zero_out_needs_no_join_for_its_targets(spark, sf_small):
+    text = plan_text(jobs.zero_out_dedupe(spark, sf_small))
+    assert "Window" in text and "Join" not in text

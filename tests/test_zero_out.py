@@ -188,3 +188,12 @@ def test_excess_of_rows_without_account(spark):
     alone["utility_charges"] = alone["utility_charges"].where("charge_amount < 20")
     rows = group_excess(replace(staged, **alone), CHARGE).collect()
     assert [(r["target_amount"], r["raw_detail_sum"], r["excess_amount"]) for r in rows] == [(None, 15, 15)] * 2
+
+
+@pytest.mark.parametrize("route", ROUTES)
+def test_summary_with_the_highest_id_sets_the_target(spark, route):
+    detail, targets = ledger_frame(spark, {"A": ([10, 10, 10], 10)})
+    older = targets.withColumn("summary_id", F.lit("S1"))
+    newer = targets.withColumn("summary_id", F.lit("S2")).withColumn("target_amount", F.col("target_amount") * 2)
+    out = zero_out(detail, newer.unionByName(older), **ROUTES[route]).orderBy("record_id").collect()
+    assert [(r["is_zeroed"], r["target_amount"]) for r in out] == [(False, 20), (True, 20), (False, 20)]

@@ -42,6 +42,9 @@ GROUP: tuple[str, str, str] = ("check_name", "account_id", "batch_id")
 HOT_GROUP_ROWS = 2_000_000
 HOT_GROUP_ROWS_CONF = "tieout.zeroOut.hotGroupRows"
 
+#: Shares into which groups are dealt to see whether any can be that large.
+SIZING_SHARES = 4096
+
 ZEROED_COLUMNS = (
     "check_name", "record_id", "account_id", "batch_id", "original_amount",
     "is_duplicate", "is_zeroed", "adjusted_amount", "target_amount",
@@ -91,6 +94,11 @@ def stack_checks(staged: Staged, checks: tuple[CheckSpec, ...] = CHECKS) -> Data
     return out
 
 
+def _summary() -> Column:
+    """What the summary rows of one group are compared by, with what they say."""
+    return F.struct("summary_id", "target_amount")
+
+
 def resolve_targets(targets: DataFrame) -> DataFrame:
     """One target per group: the summary row with the highest id.
 
@@ -98,8 +106,7 @@ def resolve_targets(targets: DataFrame) -> DataFrame:
     the most recent one (highest id) drives the zero-out so every detail row
     is still judged once.  Aggregation (not a window) keeps this skew-safe.
     """
-    latest = F.max(F.struct(F.col("summary_id"), F.col("target_amount")))
-    return targets.groupBy(*GROUP).agg(latest.getField("target_amount").alias("target_amount"))
+    return targets.groupBy(*GROUP).agg(F.max(_summary()).getField("target_amount").alias("target_amount"))
 
 
 # --------------------------------------------------------------------------
@@ -137,25 +144,31 @@ def _with_excess(df: DataFrame) -> DataFrame:
 def _zero_out_windowed(detail: DataFrame, targets: DataFrame) -> DataFrame:
     """Ordinary groups: one shuffle on the group, then windows inside it.
 
-    The explicit repartition on the group is the one exchange of the ledger
-    rows: the target join (broadcast when AQE finds the targets small,
-    sort-merge otherwise) and both windows reuse it.
+    Targets travel as rows among the ledger's, so they need neither an aggregation nor a
+    join of their own.  A hash of the group leads both sorts: names and ids of accounts
+    begin alike, so most comparisons would otherwise read whole keys.
     """
-    d = detail.repartition(*GROUP).join(targets, list(GROUP), "left")
-    same_amount = Window.partitionBy(*GROUP, "original_amount").orderBy("record_id")
+    # A group without an account has no target, whatever the summaries hold.
+    known = targets.where(" and ".join(f"{c} is not null" for c in GROUP))
+    d = detail.withColumn("__ledger", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    d = d.repartition(*GROUP).withColumn("__hash", F.xxhash64(*GROUP))
+    same_amount = Window.partitionBy("__hash", *GROUP, "__ledger", "original_amount").orderBy("record_id")
     d = d.withColumn("occurrence_num", F.row_number().over(same_amount))
-    # The group total shares the walk's partitioning and order (with a full
-    # frame), so both are computed by one Window operator after one sort.
-    in_order = Window.partitionBy(*GROUP).orderBy("occurrence_num", "record_id")
+    # The group's total and target share the walk's partitioning and order (with a full
+    # frame), so all are computed by one Window operator after one sort.
+    in_order = Window.partitionBy("__hash", *GROUP).orderBy("occurrence_num", "record_id")
     walk = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     occ, amount = F.col("occurrence_num"), F.col("original_amount")
+    latest = F.max(F.when(F.col("__ledger").isNull(), _summary())).over(whole_group)
     d = d.select(
         "*",
+        latest.alias("__latest"),
         F.sum(amount).over(whole_group).cast(MONEY_SUM).alias("raw_detail_sum"),
         F.sum(_positive_duplicate(occ, amount)).over(walk).cast(MONEY_SUM).alias("pos_dup_running"),
         F.sum(_negative_duplicate(occ, amount)).over(walk).cast(MONEY_SUM).alias("neg_dup_running"),
     )
+    d = d.where("__ledger").withColumn("target_amount", F.col("__latest.target_amount"))
     return _flag(_with_excess(d))
 
 
@@ -193,9 +206,18 @@ def _zero_out_scanned(detail: DataFrame, group_info: DataFrame, buckets: int | N
 
 
 def _hot_groups(detail: DataFrame, hot_group_rows: int) -> DataFrame | None:
-    """Keys of all groups above the threshold, as a table of its own, or None."""
+    """Keys of all groups above the threshold, as a table of its own, or None.
+
+    Groups are first counted many at a time, by a hash.  Only where those are above the
+    threshold together can one of them be, so mostly no group is counted by itself.
+    """
+    share = F.pmod(F.xxhash64(*GROUP), F.lit(SIZING_SHARES))
+    shares = detail.groupBy(share.alias("share")).agg(F.count(F.lit(1)).alias("rows"))
+    crowded = [r["share"] for r in shares.where(F.col("rows") > hot_group_rows).collect()]  # at most SIZING_SHARES numbers
+    if not crowded:
+        return None
     ensure_checkpoint_dir(detail.sparkSession)
-    sizes = detail.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("rows"))
+    sizes = detail.where(share.isin(*crowded)).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("rows"))
     hot = sizes.where(F.col("rows") > hot_group_rows).select(*GROUP).checkpoint()
     return None if hot.isEmpty() else hot
 
@@ -214,8 +236,8 @@ def zero_out(
 
     ``detail`` has the group columns, ``record_id``, ``original_amount`` and
     any columns to carry along (dates, categories); ``targets`` has the group
-    columns and ``target_amount`` with at most one row per group (see
-    :func:`resolve_targets`).  Output: every detail row with
+    columns, ``target_amount`` and ``summary_id``, of which the highest counts; that may
+    be missing if each group has one row at most.  Output: every detail row with
     ``occurrence_num``, ``pos_dup_running``, ``neg_dup_running``,
     ``is_duplicate``, ``is_zeroed``, ``adjusted_amount``, ``target_amount``,
     ``raw_detail_sum`` and ``excess_amount``.
@@ -226,6 +248,9 @@ def zero_out(
     """
     if hot_group_rows == _FROM_SESSION:
         hot_group_rows = int(detail.sparkSession.conf.get(HOT_GROUP_ROWS_CONF, str(HOT_GROUP_ROWS)))
+    if "summary_id" not in targets.columns:
+        targets = targets.withColumn("summary_id", F.lit(None).cast("string"))
+    targets = targets.select(*GROUP, "summary_id", "target_amount")
     carried = [c for c in detail.columns]
     out_cols = [
         *carried, "target_amount", "occurrence_num", "raw_detail_sum", "excess_amount",
@@ -243,7 +268,7 @@ def zero_out(
         F.sum("original_amount").cast(MONEY_SUM).alias("raw_detail_sum")
     )
     # A group without an account has no target, whatever the summaries hold.
-    group_info = raw_sums.join(targets, list(GROUP), "left")
+    group_info = raw_sums.join(resolve_targets(targets), list(GROUP), "left")
 
     windowed = _zero_out_windowed(ordinary, targets).select(*out_cols)
     scanned = _zero_out_scanned(heavy, group_info, buckets).select(*out_cols)
@@ -254,7 +279,7 @@ def zero_out_dedupe(
     staged: Staged, checks: tuple[CheckSpec, ...] = CHECKS, **routing
 ) -> DataFrame:
     """Zeroed detail of the given checks, carrying record date and category."""
-    return zero_out(stacked_detail(staged, checks), resolve_targets(stack_checks(staged, checks)), **routing)
+    return zero_out(stacked_detail(staged, checks), stack_checks(staged, checks), **routing)
 
 
 def zeroed_view(zeroed: DataFrame, with_check: bool = True) -> DataFrame:
