@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from tieout.operators import quality
 from tieout.plans import jobs
+from tieout.plans.marts import Reconciled, quality_models
+from tieout.sources.feeds import load_feeds
 
 
 def plan_text(df) -> str:
@@ -39,3 +42,8 @@ def test_zero_out_shuffles_the_ledgers_once(spark, sf_small):
 def test_zero_out_needs_no_join_for_its_targets(spark, sf_small):
     text = plan_text(jobs.zero_out_dedupe(spark, sf_small))
     assert "Window" in text and "Join" not in text
+
+
+def test_rules_do_not_filter_an_array_for_each_row(spark, sf_small):
+    text = plan_text(quality.stack_violations(quality_models(Reconciled.from_feeds(load_feeds(spark, sf_small)))))
+    assert "inline(" in text and "lambda" not in text
