@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.builders import Case, build
 from tieout.plans import io_jobs, jobs, refresh
-from tieout.plans.marts import MART_NAMES
+from tieout.plans.marts import MART_NAMES, Reconciled
 from tieout.schemas import FEEDS
 from tieout.sources.feeds import read_feed
 
@@ -33,3 +34,10 @@ def test_failed_run_keeps_published_marts(spark, sf_small, scratch_dir):
     first = refresh.published_marts(spark, out)["fct_reconciliation"].count()
     assert refresh.full_refresh(spark, sf_small, out).where(F.col("status") == "fail").count() > 0
     assert refresh.published_marts(spark, out)["fct_reconciliation"].count() == first > 0
+
+
+def test_work_tables_are_packed_tightly(spark, scratch_dir):
+    Reconciled(build(spark, [Case("ACCT-1")])).materialized(scratch_dir)
+    for name in ("zeroed", "verdict"):
+        files = [f for f in os.listdir(os.path.join(scratch_dir, name)) if f.endswith(".parquet")]
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
