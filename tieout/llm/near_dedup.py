@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from tieout.llm import blocks as B
 from tieout.llm import hashing
 from tieout.llm.components import merged
-from tieout.llm.tables import free_memory, free_name, release_shuffles, stored, stored_by
+from tieout.llm.tables import free_memory, free_name, release_shuffles, settled, stored, stored_by
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 4
@@ -248,5 +248,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """``docs`` with one row, that of the smallest id, for each group of near-duplicates."""
     key = free_name(docs, "row")
     rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-texts")
-    kept = near_duplicates(rows, doc_id, text, threshold, key).where("kept").select(key)
+    # the sets of shingles go before whole texts are shuffled
+    kept = settled(lambda: near_duplicates(rows, doc_id, text, threshold, key).where("kept").select(key), "kept-texts")
+    release_shuffles(docs.sparkSession)
     return rows.join(kept, key).select(*(F.col(f"`{c}`") for c in docs.columns))

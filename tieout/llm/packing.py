@@ -104,7 +104,8 @@ def pack(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "
     before = Window.partitionBy("queue").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     totals = chunks.groupBy(F.col("queue").alias("q")).agg(F.sum("n").alias("total"))
     chunks = chunks.withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))).join(totals, F.col("queue").eqNullSafe(F.col("q")))
-    chunks = chunks.select(F.col("queue").alias("q"), F.col("chunk").alias("c"), "base", "total")
+    # Spark knows the size of a stored table, so it broadcasts a small one instead of shuffling all tokens.
+    chunks = stored(chunks.select(F.col("queue").alias("q"), F.col("chunk").alias("c"), "base", "total"), "token-places")
     placed = tokens.join(chunks, F.col("queue").eqNullSafe(F.col("q")) & (F.col("chunk") == F.col("c")))
     placed = placed.select("doc", "queue", (F.col("base") + F.col("start")).alias("at"), "total", "n", "ids")
 
