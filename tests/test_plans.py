@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tieout.operators import quality
+from tieout.operators import dedupe, quality
 from tieout.plans import jobs
 from tieout.plans.marts import Reconciled, quality_models
-from tieout.sources.feeds import load_feeds
+from tieout.sources.feeds import load_feeds, read_feed
 
 
 def plan_text(df) -> str:
@@ -47,3 +49,10 @@ def test_zero_out_needs_no_join_for_its_targets(spark, sf_small):
 def test_rules_do_not_filter_an_array_for_each_row(spark, sf_small):
     text = plan_text(quality.stack_violations(quality_models(Reconciled.from_feeds(load_feeds(spark, sf_small)))))
     assert "inline(" in text and "lambda" not in text
+
+
+def test_more_ledger_rows_make_more_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 100)
+    text = plan_text(jobs.charges_zeroed(spark, sf_small))
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(check_name[^)]*, (\d+)\), REPARTITION_BY_NUM", text)]
+    assert tasks and min(tasks) >= read_feed(spark, sf_small, "utility_charges").count() / 100

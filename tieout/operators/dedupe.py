@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.config import CHECKS, MONEY, MONEY_SUM, SLACK, CheckSpec
-from tieout.operators.joins import join_null_safe, union_all
+from tieout.operators.joins import dealt_by, join_null_safe, union_all
 from tieout.operators.scan import running_sums
 from tieout.operators.staging import Staged
 from tieout.sources.workdir import ensure_checkpoint_dir
@@ -45,6 +45,9 @@ HOT_GROUP_ROWS_CONF = "tieout.zeroOut.hotGroupRows"
 #: Shares into which groups are dealt to see whether any can be that large.
 SIZING_SHARES = 4096
 
+#: Ledger rows that one task sorts, on average.  More rows make more tasks, not larger ones.
+TASK_ROWS = 500_000
+
 ZEROED_COLUMNS = (
     "check_name", "record_id", "account_id", "batch_id", "original_amount",
     "is_duplicate", "is_zeroed", "adjusted_amount", "target_amount",
@@ -141,7 +144,7 @@ def _with_excess(df: DataFrame) -> DataFrame:
     return df.withColumn("excess_amount", excess.cast(MONEY_SUM))
 
 
-def _zero_out_windowed(detail: DataFrame, targets: DataFrame) -> DataFrame:
+def _zero_out_windowed(detail: DataFrame, targets: DataFrame, tasks: int = 1) -> DataFrame:
     """Ordinary groups: one shuffle on the group, then windows inside it.
 
     Targets travel as rows among the ledger's, so they need neither an aggregation nor a
@@ -151,7 +154,7 @@ def _zero_out_windowed(detail: DataFrame, targets: DataFrame) -> DataFrame:
     # A group without an account has no target, whatever the summaries hold.
     known = targets.where(" and ".join(f"{c} is not null" for c in GROUP))
     d = detail.withColumn("__ledger", F.lit(True)).unionByName(known, allowMissingColumns=True)
-    d = d.repartition(*GROUP).withColumn("__hash", F.xxhash64(*GROUP))
+    d = dealt_by(d, *GROUP, tasks=tasks).withColumn("__hash", F.xxhash64(*GROUP))
     same_amount = Window.partitionBy("__hash", *GROUP, "__ledger", "original_amount").orderBy("record_id")
     d = d.withColumn("occurrence_num", F.row_number().over(same_amount))
     # The group's total and target share the walk's partitioning and order (with a full
@@ -205,21 +208,21 @@ def _zero_out_scanned(detail: DataFrame, group_info: DataFrame, buckets: int | N
     return _flag(_with_excess(walk_duplicates(d, buckets)))
 
 
-def _hot_groups(detail: DataFrame, hot_group_rows: int) -> DataFrame | None:
-    """Keys of all groups above the threshold, as a table of its own, or None.
+def _hot_groups(detail: DataFrame, hot_group_rows: int) -> tuple[DataFrame | None, int]:
+    """Keys of all groups above the threshold, as a table of its own, or None; and the number of all rows.
 
     Groups are first counted many at a time, by a hash.  Only where those are above the
     threshold together can one of them be, so mostly no group is counted by itself.
     """
     share = F.pmod(F.xxhash64(*GROUP), F.lit(SIZING_SHARES))
-    shares = detail.groupBy(share.alias("share")).agg(F.count(F.lit(1)).alias("rows"))
-    crowded = [r["share"] for r in shares.where(F.col("rows") > hot_group_rows).collect()]  # at most SIZING_SHARES numbers
+    shares = detail.groupBy(share.alias("share")).agg(F.count(F.lit(1)).alias("rows")).collect()  # at most SIZING_SHARES rows
+    total, crowded = sum(r["rows"] for r in shares), [r["share"] for r in shares if r["rows"] > hot_group_rows]
     if not crowded:
-        return None
+        return None, total
     ensure_checkpoint_dir(detail.sparkSession)
     sizes = detail.where(share.isin(*crowded)).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("rows"))
     hot = sizes.where(F.col("rows") > hot_group_rows).select(*GROUP).checkpoint()
-    return None if hot.isEmpty() else hot
+    return None if hot.isEmpty() else hot, total
 
 
 _FROM_SESSION = -1
@@ -256,9 +259,10 @@ def zero_out(
         *carried, "target_amount", "occurrence_num", "raw_detail_sum", "excess_amount",
         "pos_dup_running", "neg_dup_running", "is_duplicate", "is_zeroed", "adjusted_amount",
     ]
-    hot = None if hot_group_rows is None else _hot_groups(detail, hot_group_rows)
+    hot, rows = (None, 0) if hot_group_rows is None else _hot_groups(detail, hot_group_rows)
+    tasks = -(-rows // TASK_ROWS)
     if hot is None:
-        return _zero_out_windowed(detail, targets).select(*out_cols)
+        return _zero_out_windowed(detail, targets, tasks).select(*out_cols)
 
     marked = join_null_safe(detail, hot.withColumn("__hot", F.lit(True)), GROUP, "left")
     ordinary = marked.where(F.col("__hot").isNull()).drop("__hot")
@@ -270,7 +274,7 @@ def zero_out(
     # A group without an account has no target, whatever the summaries hold.
     group_info = raw_sums.join(resolve_targets(targets), list(GROUP), "left")
 
-    windowed = _zero_out_windowed(ordinary, targets).select(*out_cols)
+    windowed = _zero_out_windowed(ordinary, targets, tasks).select(*out_cols)
     scanned = _zero_out_scanned(heavy, group_info, buckets).select(*out_cols)
     return windowed.unionByName(scanned)
 

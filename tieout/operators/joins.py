@@ -32,10 +32,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` dealt out by ``keys`` over all of the session's shuffle partitions.
+def dealt_by(df: DataFrame, *keys: str, tasks: int = 1) -> DataFrame:
+    """``df`` dealt out by ``keys`` over all of the session's shuffle partitions, or over
+    ``tasks`` if those are more.
 
     Without a number Spark merges partitions by their compressed size.  Ids compress to a
     few bytes, so one task would then sort or count many millions of them in memory.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
