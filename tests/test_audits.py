@@ -178,6 +178,16 @@ def test_evidence(spark):
     assert got == {"P3": ("full copy", "P2"), "P4": ("repeated row", "P4"), "P6": ("amount only", "P5"), "P8": ("full copy", "P7")}
 
 
+def test_evidence_needs_only_amounts_that_were_zeroed(spark):
+    df = spark.createDataFrame(
+        [("payment", r, account, "B1", amount, None, None, zeroed) for r, account, amount, zeroed in (
+            ("P1", "A", 5, False), ("P2", "A", 5, True), ("P3", "A", 6, False), ("P4", None, 5, False),
+            ("P5", None, 7, True), ("P6", None, 7, False), ("P7", "A", None, False))],
+        "check_name string, record_id string, account_id string, batch_id string, original_amount int, "
+        "record_date date, category string, is_zeroed boolean")
+    assert {r["record_id"] for r in evidence.repaired_amounts(df).collect()} == {"P1", "P2", "P5", "P6"}
+
+
 def test_evidence_of_all_repairs(spark, sf_small, tables, known):
     kept, want = defaultdict(list), Counter()
     rows = plain.zeroed(tables)

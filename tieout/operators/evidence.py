@@ -14,7 +14,7 @@ not all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import join_null_safe
@@ -23,6 +23,15 @@ SAME_AMOUNT = ("check_name", "account_id", "batch_id", "original_amount")
 REPEATED_ROW, FULL_COPY, AMOUNT_ONLY = "repeated row", "full copy", "amount only"
 
 
+def repaired_amounts(zeroed: DataFrame) -> DataFrame:
+    """The rows that :func:`repair_evidence` needs: those of amounts that were zeroed at least once.
+
+    Most amounts never are.  The zero-out leaves the rows of an account-cycle together, so
+    they are told apart before anything is written or moved."""
+    rows = zeroed.select(*SAME_AMOUNT, "record_id", "record_date", "category", "is_zeroed")
+    return rows.withColumn("__repaired", F.max("is_zeroed").over(Window.partitionBy(*SAME_AMOUNT))).where("__repaired").drop("__repaired")
+
+
 def repair_evidence(zeroed: DataFrame) -> DataFrame:
     """Every zeroed row with its ``evidence`` and the smallest kept record that gives it.
 
