@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.builders import Case, build
+from tieout.operators.scan import running_sums
 from tieout.plans import io_jobs, jobs, refresh
 from tieout.plans.marts import MART_NAMES, Reconciled
 from tieout.schemas import FEEDS
@@ -41,3 +42,9 @@ def test_work_tables_are_packed_tightly(spark, scratch_dir):
     for name in ("zeroed", "verdict"):
         files = [f for f in os.listdir(os.path.join(scratch_dir, name)) if f.endswith(".parquet")]
         assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_slices_of_running_sums_are_packed_tightly(spark):
+    rows = spark.range(100).withColumn("key", F.col("id") % 3)
+    files = running_sums(rows, ["key"], ["id"], {"total": (F.col("id"), "bigint")}, 4).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
